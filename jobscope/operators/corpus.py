@@ -146,3 +146,43 @@ def assign_ids(
         *[F.col(c) for c in df.columns],
         (F.lit(start).cast("bigint") + F.col("_off") + local).alias(name),
     )
+
+
+def _same_content(left: DataFrame, right: DataFrame, keys: Sequence[str] = CONTENT_COLUMNS) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def merge_postings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that a de-duplicated table ``current`` must gain.
+
+    A content not yet present is new; a content present only under a larger
+    id is improved.  Contents present with an equal or smaller id add
+    nothing, so merging a batch twice changes nothing.  The table itself is
+    append-only; readers apply :func:`dedup_postings`, which keeps the
+    smallest id of a content.
+    """
+    candidates = dedup_postings(batch)
+    if current is None:
+        return candidates
+    existing = current.select(*CONTENT_COLUMNS, F.col("id").alias("_existing_id"))
+    cond = _same_content(candidates, existing) & (existing["_existing_id"] <= candidates["id"])
+    return candidates.join(existing, cond, "left_anti")
+
+
+def replay_daily_merges(postings: DataFrame, day: Column) -> DataFrame:
+    """All rows that merging ``postings`` day by day (in date order) would append.
+
+    Equal to calling :func:`merge_postings` once per day in date order, but
+    computed in one job: per content, a day's smallest id is appended when
+    it is smaller than every id the content had on earlier days.  Each day is
+    first reduced to one row per content, so a window holds at most one row
+    per content and day.  Output: the posting columns plus ``_day``.
+    """
+    daily = dedup_postings(postings.withColumn("_day", day), keys=(*CONTENT_COLUMNS, "_day"))
+    w = Window.partitionBy(*CONTENT_COLUMNS).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    marked = daily.withColumn("_earlier", F.min("id").over(w))
+    keep = F.col("_earlier").isNull() | (F.col("id") < F.col("_earlier"))
+    return marked.where(keep).drop("_earlier")
