@@ -17,14 +17,14 @@ def export_postings_csv(spark: SparkSession, tables_dir: str, path: str | None =
     """Write the de-duplicated postings as header CSV; return the files read back."""
     target = path or scratch_path(spark, "postings-csv")
     files.write_postings_csv(C.dedup_postings(read_table(spark, tables_dir, "job_postings")), target, with_id=True)
-    return files.read_postings_csv(spark, target)
+    return files.read_postings_csv(spark, target, line_sep=files.LF)
 
 
 def write_postings_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write all postings in the five-column layout without id; return the read-back."""
     target = path or scratch_path(spark, "postings-csv5")
     files.write_postings_csv(read_table(spark, tables_dir, "job_postings"), target, with_id=False)
-    return files.read_postings_csv(spark, target, with_id=False)
+    return files.read_postings_csv(spark, target, with_id=False, line_sep=files.LF)
 
 
 def save_corpus(spark: SparkSession, tables_dir: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
