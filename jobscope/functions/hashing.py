@@ -1,0 +1,70 @@
+"""Feature-hashing buckets of terms, as Spark ML's ``HashingTF`` computes them.
+
+bucket(t) = MurmurHash3 x86 32-bit (seed 42) of the UTF-8 bytes of t, read
+as a signed 32-bit integer, then its non-negative remainder modulo the number
+of features.  Spark SQL's ``hash()`` uses a different byte tail rule, so it
+cannot stand in.  The hash runs in a pandas UDF and is meant for distinct
+vocabulary terms (joined back to the token rows), not for every token.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_NUM_FEATURES = 1 << 18
+HASH_SEED = 42
+
+# MurmurHash3 x86 32-bit constants, from the public algorithm description:
+# block multipliers c1 and c2, the per-block addend, the finaliser multipliers.
+_C1, _C2, _ADD = 0xCC9E2D51, 0x1B873593, 0xE6546B64
+_F1, _F2 = 0x85EBCA6B, 0xC2B2AE35
+_M32 = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _M32
+
+
+def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
+    h = seed & _M32
+    n = len(data)
+    full = n - n % 4
+    for i in range(0, full, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (_rotl((k * _C1) & _M32, 15) * _C2) & _M32
+        h = (_rotl(h ^ k, 13) * 5 + _ADD) & _M32
+    if n % 4:
+        k = int.from_bytes(data[full:], "little")
+        h ^= (_rotl((k * _C1) & _M32, 15) * _C2) & _M32
+    h ^= n
+    h ^= h >> 16
+    h = (h * _F1) & _M32
+    h ^= h >> 13
+    h = (h * _F2) & _M32
+    h ^= h >> 16
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def bucket_of(term: str, num_features: int = DEFAULT_NUM_FEATURES) -> int:
+    """The hashing bucket of one term."""
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def term_bucket(term: Column | str, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
+    """Column of hashing buckets (int) of a string column."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    width = int(num_features)
+
+    @F.pandas_udf("int")
+    def _bucket(terms: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else bucket_of(t, width) for t in terms], dtype="Int32")
+
+    return _bucket(F.col(term) if isinstance(term, str) else term)

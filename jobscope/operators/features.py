@@ -1,11 +1,7 @@
 """TF-IDF features in long form: one row per (document, term).
 
-Terms are exact words by default.  With ``num_features`` set, each word is
-replaced by its feature-hashing bucket (MurmurHash3 x86 32-bit, seed 42, of
-its UTF-8 bytes, non-negative remainder modulo ``num_features``): the bucket
-Spark ML's ``HashingTF`` uses, so counts of words sharing a bucket add up.
-The hash is written with Spark's built-in string, bit and higher-order array
-functions, so it runs in the JVM with no Python worker.
+Terms are exact words here; hashed terms (feature-hashing buckets) are made
+from these rows by :func:`jobscope.operators.matching.hash_vocabulary`.
 
 Per-document term counts are computed inside each row from the sorted word
 array, so counting needs no shuffle.
@@ -20,73 +16,6 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.text import tokens
 
-DEFAULT_NUM_FEATURES = 1 << 18
-HASH_SEED = 42
-
-# MurmurHash3 x86 32-bit constants, from the public algorithm description:
-# block multipliers c1, c2; the per-block addend; the two finaliser multipliers.
-_C1, _C2, _ADD = 0xCC9E2D51, 0x1B873593, 0xE6546B64
-_F1, _F2 = 0x85EBCA6B, 0xC2B2AE35
-_MASK = 0xFFFFFFFF
-
-
-def _mul32(a: str, c: int) -> str:
-    """SQL for (a * c) mod 2^32 with 32-bit values held in bigint.
-
-    ``a`` is split into 16-bit halves so no product leaves the 64-bit range.
-    """
-    return f"(((({a}) & 65535) * {c} + shiftleft((shiftright(({a}), 16) * {c}) & 65535, 16)) & {_MASK})"
-
-
-def _rotl32(x: str, r: int) -> str:
-    return f"((shiftleft(({x}), {r}) & {_MASK}) | shiftright(({x}), {32 - r}))"
-
-
-def _mix_k(k: str) -> str:
-    return _mul32(_rotl32(_mul32(k, _C1), 15), _C2)
-
-
-def _let(value: str, name: str, body: str) -> str:
-    """Bind ``name`` to ``value`` inside ``body`` (a one-element transform)."""
-    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
-
-
-def _le_word(hex_col: str, byte0: str, nbytes: int) -> str:
-    """Little-endian value of ``nbytes`` bytes from a hex string, as bigint."""
-    parts = ", ".join(f"substring({hex_col}, 2 * ({byte0}) + {2 * i + 1}, 2)" for i in reversed(range(nbytes)))
-    return f"cast(conv(concat({parts}), 16, 10) as bigint)"
-
-
-def murmur3_bucket_sql(term_sql: str, num_features: int = DEFAULT_NUM_FEATURES, seed: int = HASH_SEED) -> str:
-    """SQL expression giving the feature-hashing bucket of a string term."""
-    blocks = (
-        f"aggregate(slice(sequence(0, _nb), 1, _nb), cast({seed} as bigint), "
-        f"(_h, _k) -> ({_mul32(_rotl32(f'(_h ^ {_mix_k(_le_word('_hx', '4 * _k', 4))})', 13), 5)} + {_ADD}) & {_MASK})"
-    )
-    tail = _le_word("_hx", "4 * _nb", 3)
-    after_tail = f"((case when _len % 4 > 0 then (_h1 ^ {_mix_k(tail)}) else _h1 end) ^ _len)"
-    result = (
-        f"cast(pmod(case when _h5 >= 2147483648 then _h5 - 4294967296 else _h5 end, {num_features}) as int)"
-    )
-    body = _let(
-        after_tail, "_h2",
-        _let(_mul32("(_h2 ^ shiftright(_h2, 16))", _F1), "_h3",
-             _let(_mul32("(_h3 ^ shiftright(_h3, 13))", _F2), "_h4",
-                  _let("(_h4 ^ shiftright(_h4, 16))", "_h5", result))),
-    )
-    return _let(
-        f"hex(encode({term_sql}, 'UTF-8'))", "_hx",
-        _let("cast(length(_hx) / 2 as bigint)", "_len",
-             _let("cast(floor(_len / 4) as int)", "_nb",
-                  _let(blocks, "_h1", body))),
-    )
-
-
-def hashed_terms(words_col: str, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
-    """Replace every word of an array column by its hashing bucket."""
-    return F.expr(f"transform(`{words_col}`, _hw -> {murmur3_bucket_sql('_hw', num_features)})")
-
-
 def term_counts(words: Column) -> Column:
     """``array<struct<term, tf>>``: the distinct terms of a word array and counts.
 
@@ -118,21 +47,12 @@ def term_counts(words: Column) -> Column:
     return F.element_at(F.transform(F.array(F.array_sort(words)), runs), 1)
 
 
-def document_terms(
-    docs: DataFrame,
-    text_col: str = "desc_clean",
-    keep: tuple[str, ...] = ("id",),
-    num_features: int | None = None,
-) -> DataFrame:
+def document_terms(docs: DataFrame, text_col: str = "desc_clean", keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """Per document, its distinct terms and raw counts as one array column.
 
-    Output: ``keep`` columns plus ``terms array<struct<term, tf>>``.  With
-    ``num_features`` the terms are hashing buckets (int) instead of words.
+    Output: ``keep`` columns plus ``terms array<struct<term, tf>>``.
     """
-    with_words = docs.select(*keep, tokens(text_col).alias("_words"))
-    if num_features is not None:
-        with_words = with_words.select(*keep, hashed_terms("_words", num_features).alias("_words"))
-    return with_words.select(*keep, term_counts(F.col("_words")).alias("terms"))
+    return docs.select(*keep, term_counts(tokens(text_col)).alias("terms"))
 
 
 def explode_terms(doc_terms: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
@@ -140,14 +60,9 @@ def explode_terms(doc_terms: DataFrame, keep: tuple[str, ...] = ("id",)) -> Data
     return doc_terms.select(*keep, F.inline("terms"))
 
 
-def term_frequencies(
-    docs: DataFrame,
-    text_col: str = "desc_clean",
-    keep: tuple[str, ...] = ("id",),
-    num_features: int | None = None,
-) -> DataFrame:
+def term_frequencies(docs: DataFrame, text_col: str = "desc_clean", keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per document and distinct term: ``keep`` columns, term, tf."""
-    return explode_terms(document_terms(docs, text_col, keep, num_features), keep)
+    return explode_terms(document_terms(docs, text_col, keep), keep)
 
 
 def fit_idf(tf: DataFrame, num_docs: int | Column) -> DataFrame:
@@ -204,19 +119,5 @@ def smoothed_idf(n_postings: Column, df: Column, extra: int = 1) -> Column:
     return F.log((n_postings + 2).cast("double") / (df + extra))
 
 
-__all__ = [
-    "DEFAULT_NUM_FEATURES",
-    "cosine_similarity",
-    "document_terms",
-    "explode_terms",
-    "fit_idf",
-    "hashed_terms",
-    "l2_normalize",
-    "murmur3_bucket_sql",
-    "smoothed_idf",
-    "term_counts",
-    "term_frequencies",
-    "tfidf",
-]
 
 

@@ -69,8 +69,10 @@ def test_zero_fill_gives_lowest_ids(spark):
 def test_bucket_matches_hashing_tf(spark, word):
     from pyspark.ml.feature import HashingTF
 
-    got = spark.createDataFrame([([word],)], "w array<string>").select(FT.hashed_terms("w")).first()[0][0]
-    assert got == HashingTF().indexOf(word)
+    from jobscope.functions.hashing import bucket_of, term_bucket
+
+    got = spark.createDataFrame([(word,)], "w string").select(term_bucket("w")).first()[0]
+    assert got == bucket_of(word) == HashingTF().indexOf(word)
 
 
 def test_term_counts(spark):
