@@ -90,3 +90,27 @@ def test_exact_matching_plan_has_no_python_and_a_partial_limit(spark):
     # A per-resume limit before the shuffle (or a distributed top-k).
     assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_empty_resume_gets_lowest_ids_with_zero(spark):
+    index = build_posting_index(_corpus(spark))
+    resume = spark.createDataFrame([("r0", "")], "resume_id string, desc_clean string")
+    scores = score_one(index, resume).withColumn("resume_id", F.lit("r0"))
+    rows = top_k(scores, 3).orderBy("rank").collect()
+    assert [(r.id, r.similarity, r.rank) for r in rows] == [(1, 0.0, 1), (2, 0.0, 2), (3, 0.0, 3)]
+
+
+def test_fewer_postings_than_k(spark):
+    index = build_posting_index(_corpus(spark))
+    resume = spark.createDataFrame([("r1", "spark python python rust")], "resume_id string, desc_clean string")
+    scores = score_one(index, resume).withColumn("resume_id", F.lit("r1"))
+    assert [r.id for r in top_k(scores, 20).orderBy("rank").collect()] == [4, 1, 2, 3]
+
+
+def test_posting_without_terms_scores_zero(spark):
+    corpus = _corpus(spark, POSTINGS + [(5, "")])
+    index = build_posting_index(corpus)
+    resume = spark.createDataFrame([("r1", "spark python python rust")], "resume_id string, desc_clean string")
+    got = {r.id: r.similarity for r in score_one(index, resume).collect()}
+    # A fifth posting changes N and so every IDF; it is present and scores 0.
+    assert sorted(got) == [1, 2, 3, 4, 5] and got[5] == 0.0 and got[4] > got[1] > 0
