@@ -14,10 +14,14 @@ JOB_LAYOUT = "job string, location string, salary_med int, demand int, lon doubl
 
 
 def write_extracts(rows: DataFrame, path: str, key: str, columns: list[str]) -> None:
-    """Write ``columns`` as header CSV files under ``path/<key>=<value>/``."""
+    """Write ``columns`` as header CSV files under ``path/<key>=<value>/``.
+
+    No shuffle by key: a hot key (a big city) would land in one task.  Each
+    task sorts its own rows by key and writes one file per key it holds.
+    """
     (
         rows.select(key, *columns)
-        .repartition(key)
+        .sortWithinPartitions(key)
         .write.mode("errorifexists")
         .partitionBy(key)
         .option("header", True)
