@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from jobscope.functions import text as T
 from jobscope.operators.corpus import drop_incomplete as _drop_incomplete
 from jobscope.operators.corpus import drop_short_text as _drop_short_text
-from jobscope.session import read_table
+from jobscope.session import read_table, spread
 
 
 def _descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "job_postings").select("id", "description")
+    return spread(read_table(spark, tables_dir, "job_postings").select("id", "description"))
 
 
 def fold_case(spark: SparkSession, tables_dir: str) -> DataFrame:

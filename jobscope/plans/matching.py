@@ -23,7 +23,7 @@ from jobscope.operators.matching import (
     top_k,
     top_matches_from_scores,
 )
-from jobscope.session import cut_lineage, read_table
+from jobscope.session import cut_lineage, read_table, spread
 
 MATCH_VIEW = "match"
 
@@ -40,12 +40,12 @@ class MatchRun:
 
 def load_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean corpus of the postings table."""
-    return prepare_corpus(read_table(spark, tables_dir, "job_postings"))
+    return prepare_corpus(spread(read_table(spark, tables_dir, "job_postings")))
 
 
 def clean_resumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``resume_id, desc_clean`` for every resume; never length-filtered."""
-    return read_table(spark, tables_dir, "resume_texts").select(
+    return spread(read_table(spark, tables_dir, "resume_texts")).select(
         F.col("resume_id").cast("string").alias("resume_id"), clean_text("text").alias("desc_clean")
     )
 
