@@ -13,7 +13,7 @@ from jobscope.session import read_table, spread
 
 
 def _descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "job_postings").select("id", "description"))
+    return spread(read_table(spark, tables_dir, "job_postings").select("id", "description"), "id")
 
 
 def fold_case(spark: SparkSession, tables_dir: str) -> DataFrame:

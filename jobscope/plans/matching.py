@@ -40,12 +40,12 @@ class MatchRun:
 
 def load_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean corpus of the postings table."""
-    return prepare_corpus(spread(read_table(spark, tables_dir, "job_postings")))
+    return prepare_corpus(spread(read_table(spark, tables_dir, "job_postings"), "id"))
 
 
 def clean_resumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``resume_id, desc_clean`` for every resume; never length-filtered."""
-    return spread(read_table(spark, tables_dir, "resume_texts")).select(
+    return spread(read_table(spark, tables_dir, "resume_texts"), "resume_id").select(
         F.col("resume_id").cast("string").alias("resume_id"), clean_text("text").alias("desc_clean")
     )
 

@@ -47,13 +47,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row work.
 
     A table stored in few large row groups is read in few tasks; text
     cleaning or HTML parsing on it would then use only those cores.  When the
     input has fewer partitions than the session's default parallelism it is
-    redistributed round-robin; a large input (many file splits) is left as is.
+    hash-partitioned on ``key`` (a round-robin repartition would first sort
+    every row, long texts included); a large input (many file splits) is
+    left as is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target, key) if df.rdd.getNumPartitions() < target else df
