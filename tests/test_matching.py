@@ -114,3 +114,15 @@ def test_posting_without_terms_scores_zero(spark):
     got = {r.id: r.similarity for r in score_one(index, resume).collect()}
     # A fifth posting changes N and so every IDF; it is present and scores 0.
     assert sorted(got) == [1, 2, 3, 4, 5] and got[5] == 0.0 and got[4] > got[1] > 0
+
+
+def test_block_scoring_sums_pairs_without_an_exchange(spark):
+    index = build_posting_index(_corpus(spark))
+    resumes = spark.createDataFrame(
+        [("r1", "spark python"), ("r2", "sql database")], "resume_id string, desc_clean string"
+    )
+    plan = positive_scores(index, resumes)._jdf.queryExecution().executedPlan().toString().splitlines()
+    start = next(i for i, line in enumerate(plan) if "HashAggregate(keys=[resume_id" in line and ", id#" in line)
+    end = next(i for i in range(start, len(plan)) if "InMemoryTableScan [id" in plan[i])
+    # Between the per-(resume, posting) sums and the index scan nothing is shuffled.
+    assert not any("Exchange" in line for line in plan[start:end])
