@@ -36,8 +36,9 @@ def build_gazetteer(spark: SparkSession, tables_dir: str, path: str | None = Non
     target = path or scratch_path(spark, "gazetteer")
     parsed, quarantined = S.parse_gazetteer(read_table(spark, tables_dir, "gazetteer_texts"))
     merged = S.merge_gazetteers(read_table(spark, tables_dir, "city_coords"), parsed, with_source=True)
-    merged.write.mode("overwrite").parquet(f"{target}/table")
-    quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
+    # A gazetteer is built once per path; an existing one is never replaced.
+    merged.write.mode("errorifexists").parquet(f"{target}/table")
+    quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/table")
 
 
