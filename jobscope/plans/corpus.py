@@ -10,7 +10,7 @@ from jobscope.functions.text import tokens
 from jobscope.operators import corpus as C
 from jobscope.operators import features as FT
 from jobscope.plans.matching import default_resume_id, load_corpus
-from jobscope.session import read_table, scratch_path
+from jobscope.session import cut_lineage, read_table, scratch_path
 from jobscope.sources.files import read_corpus, save_corpus
 
 
@@ -94,7 +94,8 @@ def tokenize(spark: SparkSession, tables_dir: str, resume_id: str | None = None)
 
 
 def _tf(spark: SparkSession, tables_dir: str, resume_id: str | None) -> tuple[DataFrame, int]:
-    corpus = load_corpus(spark, tables_dir)
+    # Counted and then read again: materialised once.
+    corpus = cut_lineage(load_corpus(spark, tables_dir))
     n = corpus.count()
     rid = resume_id if resume_id is not None else default_resume_id(spark, tables_dir)
     resumes = read_table(spark, tables_dir, "resume_texts").where(F.col("resume_id") == F.lit(rid))
