@@ -112,7 +112,7 @@ class PieceModel:
         spec.name, spec.precompiled_charsmap = "identity", b""
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         plain = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.ids = UnitIds(lambda units: plain.encode(units, num_threads=1))
+        self.ids = UnitIds(lambda units: plain.encode(units, num_threads=1), most=250_000)
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each text: ids, and the first and the end byte of each piece."""

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.shared import groups_of, map_texts, stored, texts_of
+from jobscope.llm.shared import forget, groups_of, map_texts, stored, texts_of
 
 _SEED = 24
 _ODD, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -90,7 +90,10 @@ def _seed_names(rows: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_000) -> DataFrame:
-    """``doc_id``, ``first`` and ``count``: windows of ``length`` bytes that also start in a document with a smaller ``doc_id``.
+    """Windows of ``length`` bytes that also start in a document with a smaller ``doc_id``.
+
+    One row for each document with any: ``doc_id`` and ``spans``, runs of
+    windows as ``first`` and ``count``.
 
     Names that occur in several documents are sent to every task if there are
     at most ``most_names``; otherwise all positions pass the first stage,
@@ -119,9 +122,12 @@ def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_0
     found = stored(rows.mapInArrow(read, "doc_id long, name long, own long, first long, count long"), "stretches")
     earliest = stored(found.groupBy("name", "own").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.max("doc_id").alias("last"), F.min("count").alias("count")), "earliest")
     again = earliest.where("at.doc_id < last").select("name", "own", F.col("at.doc_id").alias("before"))
-    whole = found.join(again, ["name", "own"]).where("doc_id > before").select("doc_id", "first", "count")
+    whole = stored(found.join(again, ["name", "own"]).where("doc_id > before").select("doc_id", "first", "count"), "whole-stretches")
+    forget(shared, found)
     unclear = earliest.groupBy("name").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a != b").select("name")
     open_ = earliest.join(unclear, "name").groupBy("at.doc_id").agg(F.collect_list(F.struct("name", F.col("at.first").alias("first"), "count")).alias("open"))
+    open_ = stored(open_, "open-stretches")
+    forget(earliest)
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups_of(batches):
@@ -136,9 +142,14 @@ def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_0
 
     texts = rows.join(open_.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "open")
     windows = stored(texts.mapInArrow(single, "doc_id long, name long, own long, first long"), "windows")
-    before = windows.groupBy("name", "own").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last")).where("before < last").select("name", "own", "before")
+    forget(open_)
+    before = windows.groupBy("name", "own").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last"))
+    before = stored(before.where("before < last").select("name", "own", "before"), "repeated-windows")
     rest = windows.join(before, ["name", "own"]).where("doc_id > before").select("doc_id", "first", F.lit(1).cast("long").alias("count"))
-    return whole.unionByName(rest)
+    lists = whole.unionByName(rest).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
+    lists = stored(lists, "spans")
+    forget(whole, windows, before)
+    return lists
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, whole: bool = False) -> DataFrame:
@@ -151,7 +162,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole: bool = False) -> Da
     ``row``.  Null counts as an empty text.  Rows that share a ``doc_id`` are
     cut alike; a row without one is left whole.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
+    spans = repeated_spans(docs, length)
 
     def cut(batch: pa.RecordBatch) -> list:
         kept, sizes, gone, runs = [], [], [], []
