@@ -3,7 +3,7 @@
 A suffix array built by prefix doubling names every position by its first
 byte, then by pairs of names at growing offsets, until names are unique or
 long enough.  Names here are 64-bit hashes of such pairs, so tasks can double
-them without talking to each other, and Spark compares names only at three
+them without talking to each other, and Spark compares names only at a few
 stages:
 
 1. the first ``_SEED`` bytes at selected positions.  Of the positions in a
@@ -12,13 +12,14 @@ stages:
    Positions with a unique name are finished: no string over them repeats.
 2. the stretch of windows that share a selected position.  A stretch that
    occurs in an earlier document is removed as a whole.
-3. the single windows of those stretches that differ from others with the
-   same position name.
+3. for those stretches that differ from others with the same position name,
+   first their halves on both sides of the position, then the single windows
+   of the halves that occur in several documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,46 @@ def _seed_names(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(read, "name long")
 
 
+def _halves(text: np.ndarray, name: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Split stretches at their selected position and name what all windows of a half have in common.
+
+    That is the selected position's bytes and half of the window's other
+    bytes, before it or after it.
+    """
+    more = (length - _SEED) // 2
+    seeds, names = prefix_names(text, (_SEED, _SEED + more))
+    reach = np.minimum(first[:, None] + np.arange(length - _SEED + 1), len(seeds) - 1)
+    at = first + (seeds[reach].view(np.int64) == name[:, None]).argmax(axis=1)
+    last = first + count - 1
+    early, late = np.flatnonzero(first <= at - more), np.flatnonzero(last > at - more)
+    start = np.concatenate([first[early], np.maximum(first, at - more + 1)[late]])
+    end = np.concatenate([np.minimum(last, at - more)[early], last[late]])
+    return np.concatenate([name[early], name[late]]), np.concatenate([names[at[early] - more], names[at[late]]]), start, end - start + 1
+
+
+def _windows(text: np.ndarray, name: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The single windows of stretches."""
+    (names,) = prefix_names(text, (length,))
+    at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return np.repeat(name, count), names[at], at, np.ones(len(at), np.int64)
+
+
+def _places(rows: DataFrame, open_: DataFrame, parts: Callable[..., tuple[np.ndarray, ...]], length: int) -> DataFrame:
+    """Cut the stretches ``open`` of each text into ``parts``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in groups_of(batches):
+            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
+            for doc_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                found = parts(np.frombuffer(text.encode(), np.uint8), *(places.values.field(i).to_numpy() for i in range(3)), length)
+                for column, x in zip(columns, (np.full(len(found[0]), doc_id, np.int64), *found), strict=True):
+                    column.append(x)
+            yield _arrays(columns, ["doc_id", "name", "own", "first", "count"])
+
+    texts = rows.join(open_.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "open")
+    return texts.mapInArrow(read, "doc_id long, name long, own long, first long, count long")
+
+
 def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_000) -> DataFrame:
     """Windows of ``length`` bytes that also start in a document with a smaller ``doc_id``.
 
@@ -125,24 +166,16 @@ def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_0
     whole = stored(found.join(again, ["name", "own"]).where("doc_id > before").select("doc_id", "first", "count"), "whole-stretches")
     forget(shared, found)
     unclear = earliest.groupBy("name").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a != b").select("name")
-    open_ = earliest.join(unclear, "name").groupBy("at.doc_id").agg(F.collect_list(F.struct("name", F.col("at.first").alias("first"), "count")).alias("open"))
-    open_ = stored(open_, "open-stretches")
+    places = F.collect_list(F.struct("name", "first", "count")).alias("open")
+    open_ = earliest.join(unclear, "name").select(F.col("at.doc_id").alias("doc_id"), "name", F.col("at.first").alias("first"), "count")
+    open_ = stored(open_.groupBy("doc_id").agg(places), "open-stretches")
     forget(earliest)
-
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups_of(batches):
-            columns: list[list[np.ndarray]] = [[] for _ in range(4)]
-            for doc_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                name, first, count = (places.values.field(i).to_numpy() for i in range(3))
-                (windows,) = prefix_names(np.frombuffer(text.encode(), np.uint8), (length,))
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                for column, x in zip(columns, (np.full(len(at), doc_id, np.int64), np.repeat(name, count), windows[at], at), strict=True):
-                    column.append(x)
-            yield _arrays(columns, ["doc_id", "name", "own", "first"])
-
-    texts = rows.join(open_.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "open")
-    windows = stored(texts.mapInArrow(single, "doc_id long, name long, own long, first long"), "windows")
-    forget(open_)
+    halves = stored(_places(rows, open_, _halves, length), "half-stretches")
+    again = halves.groupBy("own").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last")).where("before < last").select("own")
+    left = stored(halves.join(again, "own").groupBy("doc_id").agg(places), "open-halves")
+    forget(open_, halves)
+    windows = stored(_places(rows, left, _windows, length), "windows")
+    forget(left)
     before = windows.groupBy("name", "own").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last"))
     before = stored(before.where("before < last").select("name", "own", "before"), "repeated-windows")
     rest = windows.join(before, ["name", "own"]).where("doc_id > before").select("doc_id", "first", F.lit(1).cast("long").alias("count"))
