@@ -165,8 +165,11 @@ def merge_postings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     smallest id of a content.
     """
     candidates = dedup_postings(batch)
-    if current is None:
-        return candidates
+    return candidates if current is None else unknown_postings(current, candidates)
+
+
+def unknown_postings(current: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Rows of ``candidates`` whose content ``current`` lacks or holds only under larger ids."""
     existing = current.select(*CONTENT_COLUMNS, F.col("id").alias("_existing_id"))
     cond = _same_content(candidates, existing) & (existing["_existing_id"] <= candidates["id"])
     return candidates.join(existing, cond, "left_anti")

@@ -80,7 +80,34 @@ def salary_facts(salaries: DataFrame) -> DataFrame:
 
 def encode_salaries(salaries: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``demand_code``, the 1..5 level of the demand label."""
-    return salary_facts(salaries).withColumn("demand_code", encode_demand("demand", strict))
+    coded = salary_facts(salaries).withColumn("demand_code", encode_demand("demand", strict))
+    return coded.where(F.col("demand_code").isNotNull()) if strict else coded  # the filter makes a mere count fail too
+
+
+def salary_stats(salaries: DataFrame, hourly_below: int = 1000) -> DataFrame:
+    """Number of distinct facts and their lowest, highest and mean salary, per job and kind of pay.
+
+    A fact is hourly pay when its salary is under ``hourly_below``.  Facts
+    without a job or a salary are left out.
+    """
+    facts = salary_facts(salaries).where(F.col("job").isNotNull() & F.col("salary_med").isNotNull()).distinct()
+    pay = F.col("salary_med")
+    return facts.groupBy("job", (pay < hourly_below).alias("hourly")).agg(
+        F.count(pay).alias("facts"), F.min(pay).alias("salary_min"), F.max(pay).alias("salary_max"),
+        (F.sum(pay) / F.count(pay)).alias("salary_mean"),
+    )
+
+
+def postings_by_city(corpus: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Postings per city, with the coordinates of the gazetteer's entry of exactly that name.
+
+    The city is the posting's location without outer white space and without
+    what follows the state (a ZIP code, ``(+2 others)``).
+    """
+    trimmed = F.regexp_replace("location", r"(?U)^\s+|\s+$", "")
+    city = F.regexp_replace(trimmed, r"(?s)^(.*?, [A-Z]{2})(?: .*)?$", "$1")
+    counts = corpus.groupBy(city.alias("location")).agg(F.count(F.lit(1)).alias("postings"))
+    return geocode(counts, gazetteer, loc_col="location")
 
 
 def salary_by_job(salaries: DataFrame, job: str) -> DataFrame:

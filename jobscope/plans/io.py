@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from jobscope.operators import corpus as C
 from jobscope.plans.matching import MANY_COLUMNS, _attach, load_corpus, run_one_resume
 from jobscope.operators.matching import top_k
-from jobscope.session import read_table, scratch_path
+from jobscope.session import cut_lineage, read_table, scratch_path
 from jobscope.sources import files
+from jobscope.sources.tables import append_run, read_runs
 
 
 def export_postings_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -56,16 +57,22 @@ def match_saved_corpus(
 
 
 def merge_new_postings(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Maintain the de-duplicated postings table day by day; return it after the last day.
+    """Merge the days not yet merged into the de-duplicated postings table at ``path``; return the table.
 
-    Each UTC day of insertions is one batch merged in date order into an
-    append-only table at ``path`` (one folder per day); the table as read is
-    the smallest id per content.  Replaying the whole history is done in one
-    job that appends exactly what the daily merges would; new days are then
-    merged with :func:`jobscope.operators.corpus.merge_postings`.
+    Each UTC day of insertions is one batch.  The outstanding days are merged
+    in one job that appends exactly what merging them one by one in date order
+    would.  The table is append-only, and as read it is the smallest id per
+    content.  A second table beside it records the merged days; days whose
+    record was lost in a stop are merged again, which adds nothing.
     """
     target = path or scratch_path(spark, "postings-dedup")
     postings = read_table(spark, tables_dir, "job_postings")
-    appended = C.replay_daily_merges(postings, F.to_date("inserted_at"))
-    appended.write.mode("append").partitionBy("_day").parquet(target)
-    return C.dedup_postings(spark.read.parquet(target).drop("_day")).select(*postings.columns)
+    rows, days = read_runs(spark, f"{target}/rows"), read_runs(spark, f"{target}/days")
+    day = F.to_date("inserted_at")
+    new = postings if days is None else postings.join(F.broadcast(days), day == days["merged_day"], "left_anti")
+    fresh = cut_lineage(new.select(day.alias("merged_day")).distinct())
+    if rows is None or fresh.take(1):
+        found = C.replay_daily_merges(new, day).drop("_day")
+        append_run(found if rows is None else C.unknown_postings(rows, found), f"{target}/rows")
+        append_run(fresh, f"{target}/days")
+    return C.dedup_postings(read_runs(spark, f"{target}/rows")).select(*postings.columns)

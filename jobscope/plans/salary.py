@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobscope.functions.keys import city_slug as _city_slug
 from jobscope.functions.keys import job_slug as _job_slug
 from jobscope.operators import salary as S
+from jobscope.operators.corpus import prepare_corpus
 from jobscope.session import read_table, scratch_path
 from jobscope.sources.extracts import write_empty_extracts, write_extracts
 
@@ -52,6 +53,16 @@ def encode_demand(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     return S.encode_salaries(_salaries(spark, tables_dir), strict)
 
 
+def salary_stats_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each job pays, hourly pay kept apart from yearly pay."""
+    return S.salary_stats(_salaries(spark, tables_dir))
+
+
+def postings_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the jobs are: usable postings per city, with its coordinates."""
+    return S.postings_by_city(prepare_corpus(read_table(spark, tables_dir, "job_postings")), gazetteer(spark, tables_dir))
+
+
 def job_slug(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``job, job_slug`` for every distinct job title."""
     jobs = _salaries(spark, tables_dir).select("job").where(F.col("job").isNotNull()).distinct()

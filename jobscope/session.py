@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="jobscope-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -45,17 +47,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work.
-
-    A table stored in few large row groups is read in few tasks; text
-    cleaning or HTML parsing on it would then use only those cores.  When the
-    input has fewer partitions than the session's default parallelism it is
-    hash-partitioned on ``key`` (a round-robin repartition would first sort
-    every row, long texts included); a large input (many file splits) is
-    left as is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target, key) if df.rdd.getNumPartitions() < target else df

@@ -1,51 +1,29 @@
-"""Parquet table sinks that keep their own progress.
+"""Parquet tables that grow run by run.
 
-``append_batches`` appends a table one batch (partition value) at a time and
-never appends a batch that is already present, so re-running a job after a
-stop adds only the missing batches.
+Each run writes a folder of its own, ``run=<number>``.  A folder counts once
+its write job has committed (``_SUCCESS``); what a stopped run left behind is
+never read, and the next run takes a new number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def existing_batches(spark: SparkSession, path: str, key: str) -> list[str | None]:
-    """Partition values already written under ``path`` (folder names ``key=value``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    found: list[str | None] = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(key + "="):
-            value = utils.unescapePathName(name[len(key) + 1:])
-            found.append(None if value == NULL_PARTITION else value)
-    return found
-
-
-def append_batches(df: DataFrame, path: str, key: str) -> list[str | None]:
-    """Append the batches of ``df`` (one per value of ``key``) that ``path`` lacks.
-
-    All missing batches go out in one write job; a batch is committed with
-    the job and is never appended again.  Returns the batch values written.
-    """
-    spark = df.sparkSession
-    done = existing_batches(spark, path, key)
-    done_values = [v for v in done if v is not None]
-    pending = df
-    if done_values:
-        pending = pending.where(~F.col(key).isin(done_values) | F.col(key).isNull())
-    if None in done:
-        pending = pending.where(F.col(key).isNotNull())
-    new = [r[key] for r in pending.select(key).distinct().collect()]
-    if new:
-        pending.write.mode("append").partitionBy(key).parquet(path)
-    return new
+
+
+def _runs(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*{inside}"))
+    return sorted(str(s.getPath().getParent() if inside else s.getPath()) for s in found or [])
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all committed runs under ``path``; None before the first."""
+    done = _runs(spark, path, "/_SUCCESS")
+    return spark.read.parquet(*done) if done else None
+
+
+def append_run(df: DataFrame, path: str) -> None:
+    """Add the rows of ``df`` under ``path`` as one run, all of them or none."""
+    taken = _runs(df.sparkSession, path)
+    number = 1 + max((int(x.rpartition("=")[2]) for x in taken), default=0)
+    df.write.mode("errorifexists").parquet(f"{path}/run={number:06d}")
