@@ -29,105 +29,149 @@ from pyspark.sql import functions as F
 from jobscope.llm.shared import forget, groups_of, map_texts, stored, texts_of
 
 _SEED = 24
+#: Bytes of text named at once, so that the arrays stay in a core's cache.
+_GROUP = 1 << 16
+_PLACES = "doc_id long, name long, own long, first long, count long"
 _ODD, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTES = np.random.default_rng(11).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _pairs(names: np.ndarray, offset: int) -> np.ndarray:
     """Names of the pairs of each position's name and that ``offset`` further on."""
-    out = names[: len(names) - offset] * _ODD
-    out += names[offset:]
+    return _mixed(names[: len(names) - offset], names[offset:])
+
+
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    out = a * _ODD
+    out += b
     out ^= out >> np.uint64(32)
     out *= _TURN
     return out
 
 
-def prefix_names(text: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
-    """Names of all substrings of the given ascending ``lengths``, by doubling."""
-    names, size, found = _BYTES[text], 1, []
-    for length in lengths:
-        while size * 2 <= length:
-            names, size = _pairs(names, size), size * 2
-        found.append(_pairs(names, length - size) if length > size else names)
-    return found
-
-
-def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of neighbouring windows that share a selected position.
+class Texts:
+    """Several texts in a row, with names for the first ``_SEED`` bytes at each position.
 
-    Returns each one's position name, its own name, its first window and its
-    number of windows, and the names of all windows.
+    All texts of a group are named at once: with short texts, a call for each
+    would cost more than the naming.
     """
-    if len(text) < length:
-        none = np.zeros(0, np.uint64)
-        return none, none, np.zeros(0, np.int64), np.zeros(0, np.int64), none
-    seeds, windows = prefix_names(np.frombuffer(text, np.uint8), (_SEED, length))
-    least, size, width = seeds, 1, length - _SEED + 1
-    while size * 2 <= width:
-        least, size = np.minimum(least[:-size], least[size:]), size * 2
-    if size < width:
-        least = np.minimum(least[: len(least) - (width - size)], least[width - size :])
-    turn = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    count = np.diff(np.concatenate([turn, [len(least)]]))
-    if count.max() > width:  # a text that repeats itself: no stretch longer than two windows can span
-        parts = -(-count // width)
+
+    def __init__(self, column: pa.Array, length: int):
+        raw = column.cast(pa.binary()).to_pylist()
+        self.length = length
+        self.sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        # The bytes after the last text only keep every look ahead inside the array.
+        names, size = _BYTES[np.frombuffer(b"".join([*raw, bytes(length)]), np.uint8)], 1
+        while size * 2 <= _SEED:
+            names, size = _pairs(names, size), size * 2
+        self.seeds = _pairs(names, _SEED - size) if size < _SEED else names
+
+    def text_at(self, position: np.ndarray) -> np.ndarray:
+        """Which text holds each position."""
+        return np.searchsorted(self.starts, position, "right") - 1
+
+    def strings(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Names of the strings of ``length`` bytes, at least ``_SEED``, that start at the positions ``at``."""
+        names = self.seeds[at]
+        for offset in (*range(_SEED, length - _SEED, _SEED), length - _SEED):
+            names = _mixed(names, self.seeds[at + offset])
+        return names
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Stretches of neighbouring windows that share a selected position.
+
+        Returns each one's position name, its own name, its first window and
+        its number of windows.
+        """
+        least, size, width = self.seeds, 1, self.length - _SEED + 1
+        while size * 2 <= width:
+            least, size = np.minimum(least[:-size], least[size:]), size * 2
+        if size < width:
+            least = np.minimum(least[: len(least) - (width - size)], least[width - size :])
+        n = int(self.sizes.sum())
+        windows = self.sizes - self.length + 1
+        some = windows > 0
+        step = np.zeros(n + 1, np.int8)
+        step[self.starts[some]] = 1
+        step[(self.starts + windows)[some]] = -1
+        inside = np.cumsum(step[:n], dtype=np.int8) > 0
+        turns = np.ones(n, bool)
+        turns[1:] = (least[1:n] != least[: n - 1]) | (inside[1:] != inside[:-1]) if n else True
+        turn = np.flatnonzero(turns)
+        end = np.append(turn[1:], n)
+        turn, end = turn[inside[turn]], end[inside[turn]]
+        # In a text that repeats itself a stretch may be longer than two windows can span.
+        parts = -((turn - end) // width)
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         turn = np.repeat(turn, parts) + nth * width
-        count = np.diff(np.concatenate([turn, [len(least)]]))
-    own = (windows[turn] * _ODD + windows[turn + count - 1]) * _TURN + count.astype(np.uint64)
-    return least[turn], own, turn, count, windows
+        count = np.minimum(np.repeat(end, parts) - turn, width)
+        own = _mixed(self.strings(turn, self.length), self.strings(turn + count - 1, self.length)) + count.astype(np.uint64)
+        return least[turn], own, turn, count
 
 
-def _arrays(columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *(x.view(np.int64) for x in c)])) for c in columns], names)
+def _table(names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
 
 
 def _seed_names(rows: DataFrame, length: int) -> DataFrame:
+    """The names of each text's selected positions, each once a text."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups_of(batches):
-            yield _arrays([[np.unique(stretches(t.encode(), length)[0]) for t in batch.column(1).to_pylist()]], ["name"])
+        for batch in groups_of(batches, most=_GROUP):
+            texts = Texts(batch.column(1), length)
+            name, _, first, _ = texts.stretches()
+            text = texts.text_at(first)
+            order = np.lexsort((name, text))
+            name, text = name[order], text[order]
+            fresh = np.ones(len(name), bool)
+            fresh[1:] = (name[1:] != name[:-1]) | (text[1:] != text[:-1])
+            yield _table(["name"], name[fresh])
 
     return rows.mapInArrow(read, "name long")
 
 
-def _halves(text: np.ndarray, name: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _halves(texts: Texts, name: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
     """Split stretches at their selected position and name what all windows of a half have in common.
 
     That is the selected position's bytes and half of the window's other
     bytes, before it or after it.
     """
-    more = (length - _SEED) // 2
-    seeds, names = prefix_names(text, (_SEED, _SEED + more))
-    reach = np.minimum(first[:, None] + np.arange(length - _SEED + 1), len(seeds) - 1)
-    at = first + (seeds[reach].view(np.int64) == name[:, None]).argmax(axis=1)
+    more = (texts.length - _SEED) // 2
+    reach = first[:, None] + np.arange(texts.length - _SEED + 1)
+    at = first + (texts.seeds[reach].view(np.int64) == name[:, None]).argmax(axis=1)
     last = first + count - 1
     early, late = np.flatnonzero(first <= at - more), np.flatnonzero(last > at - more)
     start = np.concatenate([first[early], np.maximum(first, at - more + 1)[late]])
     end = np.concatenate([np.minimum(last, at - more)[early], last[late]])
-    return np.concatenate([name[early], name[late]]), np.concatenate([names[at[early] - more], names[at[late]]]), start, end - start + 1
+    own = texts.strings(np.concatenate([at[early] - more, at[late]]), _SEED + more)
+    return np.concatenate([name[early], name[late]]), own, start, end - start + 1
 
 
-def _windows(text: np.ndarray, name: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _windows(texts: Texts, name: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
     """The single windows of stretches."""
-    (names,) = prefix_names(text, (length,))
     at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-    return np.repeat(name, count), names[at], at, np.ones(len(at), np.int64)
+    return np.repeat(name, count), texts.strings(at, texts.length), at, np.ones(len(at), np.int64)
+
+
+def _placed(doc_ids: pa.Array, texts: Texts, name: np.ndarray, own: np.ndarray, first: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_PLACES``: positions count from the start of their own text."""
+    text = texts.text_at(first)
+    return _table(["doc_id", "name", "own", "first", "count"], doc_ids.to_numpy()[text], name, own, first - texts.starts[text], count)
 
 
 def _places(rows: DataFrame, open_: DataFrame, parts: Callable[..., tuple[np.ndarray, ...]], length: int) -> DataFrame:
     """Cut the stretches ``open`` of each text into ``parts``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups_of(batches):
-            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-            for doc_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                found = parts(np.frombuffer(text.encode(), np.uint8), *(places.values.field(i).to_numpy() for i in range(3)), length)
-                for column, x in zip(columns, (np.full(len(found[0]), doc_id, np.int64), *found), strict=True):
-                    column.append(x)
-            yield _arrays(columns, ["doc_id", "name", "own", "first", "count"])
+        for batch in groups_of(batches, most=_GROUP):
+            texts = Texts(batch.column(1), length)
+            name, first, count = (batch.column(2).flatten().field(i).to_numpy() for i in range(3))
+            first = first + np.repeat(texts.starts, batch.column(2).value_lengths().to_numpy())
+            yield _placed(batch.column(0), texts, *parts(texts, name, first, count))
 
     texts = rows.join(open_.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "open")
-    return texts.mapInArrow(read, "doc_id long, name long, own long, first long, count long")
+    return texts.mapInArrow(read, _PLACES)
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_000) -> DataFrame:
@@ -148,19 +192,18 @@ def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_0
         known = docs.sparkSession.sparkContext.broadcast(names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups_of(batches):
-            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                name, own, first, count, _ = stretches(text.encode(), length)
-                if known is not None and len(name):
-                    at = np.searchsorted(known.value, name.view(np.int64))
-                    keep = known.value[np.minimum(at, len(known.value) - 1)] == name.view(np.int64) if len(known.value) else np.zeros(len(name), bool)
-                    name, own, first, count = name[keep], own[keep], first[keep], count[keep]
-                for column, x in zip(columns, (np.full(len(name), doc_id, np.int64), name, own, first, count), strict=True):
-                    column.append(x)
-            yield _arrays(columns, ["doc_id", "name", "own", "first", "count"])
-
-    found = stored(rows.mapInArrow(read, "doc_id long, name long, own long, first long, count long"), "stretches")
+        for batch in groups_of(batches, most=_GROUP):
+            texts = Texts(batch.column(1), length)
+            found = texts.stretches()
+            if known is not None:
+                order = np.argsort(found[0].view(np.int64))  # neighbours in the search are then neighbours in memory
+                name = found[0].view(np.int64)[order]
+                at = np.searchsorted(known.value, name)
+                keep = order[np.searchsorted(known.value, name, "right") > at]
+                found = tuple(x[keep] for x in found)
+            yield _placed(batch.column(0), texts, *found)
+
+    found = stored(rows.mapInArrow(read, _PLACES), "stretches")
     earliest = stored(found.groupBy("name", "own").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.max("doc_id").alias("last"), F.min("count").alias("count")), "earliest")
     again = earliest.where("at.doc_id < last").select("name", "own", F.col("at.doc_id").alias("before"))
     whole = stored(found.join(again, ["name", "own"]).where("doc_id > before").select("doc_id", "first", "count"), "whole-stretches")
