@@ -1,7 +1,7 @@
 """TF-IDF features in long form: one row per (document, term).
 
-Terms are exact words here; hashed terms (feature-hashing buckets) are made
-from these rows by :func:`jobscope.operators.matching.hash_vocabulary`.
+Terms are exact words, or feature-hashing buckets where a number of features
+is given.
 
 Per-document term counts are computed inside each row from the sorted word
 array, so counting needs no shuffle.
@@ -9,13 +9,13 @@ array, so counting needs no shuffle.
 
 from __future__ import annotations
 
-
-
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions.text import tokens
 
+
 def term_counts(words: Column) -> Column:
     """``array<struct<term, tf>>``: the distinct terms of a word array and counts.
 
@@ -47,12 +47,24 @@ def term_counts(words: Column) -> Column:
     return F.element_at(F.transform(F.array(F.array_sort(words)), runs), 1)
 
 
-def document_terms(docs: DataFrame, text_col: str = "desc_clean", keep: tuple[str, ...] = ("id",)) -> DataFrame:
+def document_terms(
+    docs: DataFrame, text_col: str = "desc_clean", keep: tuple[str, ...] = ("id",), num_features: int | None = None
+) -> DataFrame:
     """Per document, its distinct terms and raw counts as one array column.
 
-    Output: ``keep`` columns plus ``terms array<struct<term, tf>>``.
+    Output: ``keep`` columns plus ``terms array<struct<term, tf>>``.  With
+    ``num_features`` a term is the bucket (int) that ``HashingTF`` gives its
+    word, and words that share a bucket are counted together.
     """
-    return docs.select(*keep, term_counts(tokens(text_col)).alias("terms"))
+    if num_features is None:
+        return docs.select(*keep, term_counts(tokens(text_col)).alias("terms"))
+    words = docs.select(*keep, F.coalesce(tokens(text_col), F.array().cast("array<string>")).alias("_words"))
+    hashed = HashingTF(numFeatures=num_features, inputCol="_words", outputCol="_vector").transform(words)
+    vector = F.unwrap_udt("_vector")
+    pairs = F.zip_with(
+        vector["indices"], vector["values"], lambda i, n: F.struct(i.alias("term"), n.cast("bigint").alias("tf"))
+    )
+    return hashed.select(*keep, pairs.alias("terms"))
 
 
 def explode_terms(doc_terms: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
@@ -117,7 +129,3 @@ def cosine_similarity(resume_unit: DataFrame, posting_unit: DataFrame) -> DataFr
 def smoothed_idf(n_postings: Column, df: Column, extra: int = 1) -> Column:
     """``ln((N + 2) / (df + extra))``: IDF over N postings plus one resume."""
     return F.log((n_postings + 2).cast("double") / (df + extra))
-
-
-
-

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from jobscope.operators import features as FT
@@ -65,14 +64,26 @@ def test_zero_fill_gives_lowest_ids(spark):
     assert [rows[("r1", k)] for k in (1, 2, 3)] == [(4, 0.772207), (1, 0.169843), (2, 0.0)]
 
 
-@pytest.mark.parametrize("word", ["spark", "python", "a", "ab", "abc", "abcd", "abcde", "résumé", "", "zzzzzzzzzzzzz"])
-def test_bucket_matches_hashing_tf(spark, word):
+def test_hashed_terms_are_the_buckets_of_words(spark):
     from pyspark.ml.feature import HashingTF
 
-    from jobscope.functions.hashing import bucket_of, term_bucket
+    docs = _corpus(spark, [(1, "spark sql spark"), (2, ""), (3, None)])
+    got = {r.id: {t.term: t.tf for t in r.terms} for r in FT.document_terms(docs, num_features=1 << 18).collect()}
+    bucket = HashingTF(numFeatures=1 << 18).indexOf
+    assert got == {1: {bucket("spark"): 2, bucket("sql"): 1}, 2: {}, 3: {}}
 
-    got = spark.createDataFrame([(word,)], "w string").select(term_bucket("w")).first()[0]
-    assert got == bucket_of(word) == HashingTF().indexOf(word)
+
+def test_hashed_scores_equal_exact_ones_without_collisions(spark):
+    index = build_posting_index(_corpus(spark), num_features=1 << 18)
+    resume = spark.createDataFrame([("r1", "spark python python rust")], "resume_id string, desc_clean string")
+    assert {r.id: r.similarity for r in score_one(index, resume).collect()} == EXPECTED
+
+
+def test_all_words_in_one_bucket(spark):
+    # With one bucket every document holds its only term, whose IDF is then ln(6 / 6) = 0.
+    index = build_posting_index(_corpus(spark), num_features=1)
+    resume = spark.createDataFrame([("r1", "spark python")], "resume_id string, desc_clean string")
+    assert {r.id: r.similarity for r in score_one(index, resume).collect()} == dict.fromkeys((1, 2, 3, 4), 0.0)
 
 
 def test_term_counts(spark):
