@@ -10,7 +10,7 @@ stages:
    window of the wanted length the one with the smallest name is selected;
    equal windows select equal positions, so 1 position in 15 is enough.
    Positions with a unique name are finished: no string over them repeats.
-2. the stretch of windows that share a selected position.  A stretch that
+2. the stretch of windows that share a selected name.  A stretch that
    occurs in an earlier document is removed as a whole.
 3. for those stretches that differ from others with the same position name,
    first their halves on both sides of the position, then the single windows
@@ -132,15 +132,22 @@ def _seed_names(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _halves(texts: Texts, name: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Split stretches at their selected position and name what all windows of a half have in common.
+    """Split stretches at their selected positions and name what all windows of a half have in common.
 
     That is the selected position's bytes and half of the window's other
-    bytes, before it or after it.
+    bytes, before it or after it.  In a text that repeats itself a stretch may
+    hold the selected name several times; each window then goes by the first
+    one inside it, so that equal windows are always in halves of equal names.
     """
-    more = (texts.length - _SEED) // 2
-    reach = first[:, None] + np.arange(texts.length - _SEED + 1)
-    at = first + (texts.seeds[reach].view(np.int64) == name[:, None]).argmax(axis=1)
-    last = first + count - 1
+    more, width = (texts.length - _SEED) // 2, texts.length - _SEED + 1
+    reach = first[:, None] + np.arange(2 * width - 1)
+    nth, place = np.nonzero(texts.seeds[reach].view(np.int64) == name[:, None])
+    begin = np.zeros(len(nth), np.int64)
+    begin[1:] = np.where(nth[1:] == nth[:-1], place[:-1] + 1, 0)
+    some = begin < count[nth]
+    nth, place, begin = nth[some], place[some], begin[some]
+    at, last = first[nth] + place, first[nth] + np.minimum(place, count[nth] - 1)
+    name, first = name[nth], first[nth] + begin
     early, late = np.flatnonzero(first <= at - more), np.flatnonzero(last > at - more)
     start = np.concatenate([first[early], np.maximum(first, at - more + 1)[late]])
     end = np.concatenate([np.minimum(last, at - more)[early], last[late]])
@@ -204,18 +211,21 @@ def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_0
             yield _placed(batch.column(0), texts, *found)
 
     found = stored(rows.mapInArrow(read, _PLACES), "stretches")
-    earliest = stored(found.groupBy("name", "own").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.max("doc_id").alias("last"), F.min("count").alias("count")), "earliest")
-    again = earliest.where("at.doc_id < last").select("name", "own", F.col("at.doc_id").alias("before"))
-    whole = stored(found.join(again, ["name", "own"]).where("doc_id > before").select("doc_id", "first", "count"), "whole-stretches")
+    earliest = stored(found.groupBy("name", "own").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.count("*").alias("n"), F.min("count").alias("count")), "earliest")
+    again = found.join(earliest.where("n > 1").select("name", "own", "at"), ["name", "own"]).where(F.struct("doc_id", "first") > F.col("at"))
+    # Only further occurrences in the document that holds a stretch first keep its name: they aren't repeats as a whole, but parts of them may be.
+    inner = F.when(F.col("doc_id") == F.col("at.doc_id"), F.col("name")).alias("name")
+    again = stored(again.select("doc_id", inner, "first", "count"), "later-stretches")
     forget(shared, found)
+    whole = again.where("name is null").drop("name")
     unclear = earliest.groupBy("name").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a != b").select("name")
     places = F.collect_list(F.struct("name", "first", "count")).alias("open")
-    open_ = earliest.join(unclear, "name").select(F.col("at.doc_id").alias("doc_id"), "name", F.col("at.first").alias("first"), "count")
+    open_ = earliest.select("at.doc_id", "name", "at.first", "count").unionByName(again.where("name is not null")).join(unclear, "name")
     open_ = stored(open_.groupBy("doc_id").agg(places), "open-stretches")
     forget(earliest)
     halves = stored(_places(rows, open_, _halves, length), "half-stretches")
-    again = halves.groupBy("own").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last")).where("before < last").select("own")
-    left = stored(halves.join(again, "own").groupBy("doc_id").agg(places), "open-halves")
+    common = halves.groupBy("own").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last")).where("before < last").select("own")
+    left = stored(halves.join(common, "own").groupBy("doc_id").agg(places), "open-halves")
     forget(open_, halves)
     windows = stored(_places(rows, left, _windows, length), "windows")
     forget(left)
@@ -224,7 +234,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_0
     rest = windows.join(before, ["name", "own"]).where("doc_id > before").select("doc_id", "first", F.lit(1).cast("long").alias("count"))
     lists = whole.unionByName(rest).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
     lists = stored(lists, "spans")
-    forget(whole, windows, before)
+    forget(again, windows, before)
     return lists
 
 

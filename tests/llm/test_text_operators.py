@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 import re
 
 import numpy as np
@@ -14,6 +15,8 @@ from jobscope.llm.passages import drop_repeated_units
 from jobscope.llm.quality import judge_quality
 from jobscope.llm.repeats import remove_repeats
 
+from .conftest import sentence
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -88,7 +91,7 @@ def test_repeated_units(docs, texts):
         assert found[i].n_dropped == len(found[i].removed)
 
 
-def test_repeated_strings(docs, texts):
+def check_repeated_strings(docs, texts):
     found, seen = by_id(remove_repeats(docs)), set()
     for i, text in texts:
         raw = (text or "").encode()
@@ -99,6 +102,24 @@ def test_repeated_strings(docs, texts):
         assert found[i].n_removed == len(gone) == sum(x.length for x in found[i].removed)
 
 
+def test_repeated_strings(docs, texts):
+    check_repeated_strings(docs, texts)
+
+
+def test_repeated_strings_in_texts_that_repeat_themselves(spark):
+    """Words said over and over, and passages that a later text holds several times, whole or in part."""
+    rng = random.Random(8)
+    found = ["At " * 22, "At " * 200, "x" * 60, "x" * 400 + "y", "ab" * 40, "b" + "ab" * 90 + "c"]
+    for _ in range(40):
+        passage = sentence(rng, 30)[:90]
+        block = sentence(rng, 4) + passage + sentence(rng, 4)
+        found += [sentence(rng, 5) + passage[:60] + sentence(rng, 5), block + block, block + sentence(rng, 9) + block]
+        phrase = sentence(rng, rng.randint(1, 5)) + " "
+        found += [phrase * rng.randint(3, 9), sentence(rng, 3) + phrase * rng.randint(5, 30)]
+    texts = list(enumerate(found))
+    check_repeated_strings(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+
+
 def test_near_duplicates(docs, texts):
     def shingles(text):
         words = re.findall(WORD.encode(), (text or "").encode().lower())
