@@ -45,7 +45,10 @@ def repeated_window_words(words: Column) -> Column:
 
 
 def text_features(docs: DataFrame) -> DataFrame:
-    """Counts of words, symbols and repetition, and the histograms of character classes and common words."""
+    """Counts of words, symbols and repetition, and the histograms of character classes and common words.
+
+    The last bin of the common words counts all other words.
+    """
     text = F.col("text")
     rows = texts_of(docs.withColumn("text", F.coalesce("text", F.lit("")))).select("doc_id", "text", words_of(text).alias("words"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANK}]"))
@@ -53,7 +56,8 @@ def text_features(docs: DataFrame) -> DataFrame:
     classes = [size - _without(text, c) for c in CHARACTER_CLASSES]
     classes.append(_without(text, "".join(CHARACTER_CLASSES)))
     common = F.filter(F.transform("words", F.lower), lambda w: w.isin(*COMMON_WORDS))
-    counts = let(common, lambda found: F.transform(F.lit(list(COMMON_WORDS)), lambda w: (F.size(found) - F.size(F.array_remove(found, w))).cast("long")))
+    each = lambda found: F.transform(F.lit(list(COMMON_WORDS)), lambda w: (F.size(found) - F.size(F.array_remove(found, w))).cast("long"))
+    counts = let(common, lambda found: F.concat(each(found), F.array((F.size("words") - F.size(found)).cast("long"))))
     return rows.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -83,21 +87,22 @@ def language_references(features: DataFrame, langs: DataFrame) -> DataFrame:
     sums = rows.select("lang", F.posexplode("counts")).groupBy("lang", "pos").agg(F.sum("col").alias("n"))
     counts = sums.groupBy("lang").agg(F.transform(F.sort_array(F.collect_list(F.struct("pos", "n"))), lambda x: x["n"]).alias("counts"))
     k = len(CHARACTER_CLASSES) + 1
-    return counts.select("lang", _shares(F.slice("counts", 1, k)).alias("classes"), _shares(F.slice("counts", k + 1, len(COMMON_WORDS))).alias("common"))
+    return counts.select("lang", _shares(F.slice("counts", 1, k)).alias("classes"), _shares(F.slice("counts", k + 1, len(COMMON_WORDS) + 1)).alias("common"))
 
 
 def judge_quality(
-    docs: DataFrame, references: DataFrame | None = None, max_class_distance: float = 0.27, max_word_distance: float = 0.75,
-    min_words: int = 50, min_common: int = 20, max_repeated: float = 0.5,
+    docs: DataFrame, references: DataFrame | None = None, max_class_distance: float = 0.27, max_word_distance: float = 0.28,
+    min_words: int = 50, max_repeated: float = 0.5,
 ) -> DataFrame:
     """Judge every text by length, repetition and distance from the nearest language reference.
 
     ``references`` are those of ``language_references``; without them they
     are taken from ``docs`` and its column ``lang``.  A text fails if its
     character classes are farther than ``max_class_distance`` from those of
-    every language, or, where it has at least ``min_common`` common words, if
-    their histogram is farther than ``max_word_distance`` from that of every
-    language.  Without any reference only length and repetition count.
+    every language, or if its histogram of common words and all others is
+    farther than ``max_word_distance`` from that of every language, as that of
+    a list of keywords is, which has hardly any common word.  Without any
+    reference only length and repetition count.
 
     Columns: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
@@ -110,11 +115,10 @@ def judge_quality(
     known = references.agg(F.collect_list(F.struct("classes", "common")).alias("all")).scalar()
     nearest = lambda column: let(_shares(F.col(column)), lambda own: F.array_min(F.transform("known", lambda r: jensen_shannon(own, r[column]))))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    n_common = F.aggregate("common", F.lit(0).cast("long"), lambda a, x: a + x)
     judged = features.withColumn("known", known).withColumns({
         "base_failed": failed,
         "class_distance": F.when(F.col("n_words") >= min_words, nearest("classes")),
-        "word_distance": F.when(n_common >= min_common, nearest("common")),
+        "word_distance": F.when(F.col("n_words") >= min_words, nearest("common")),
     })
     far = F.coalesce(F.col("class_distance") > max_class_distance, F.lit(False)) | F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~failed & ~far).alias("kept"), "class_distance", "word_distance")

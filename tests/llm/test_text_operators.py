@@ -38,6 +38,16 @@ def test_quality_counts(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_quality_of_texts_without_common_words(spark):
+    """Made-up prose, a fifth of it common words, and a long list of keywords in the same letters."""
+    rng = random.Random(6)
+    prose = lambda: " ".join(rng.choice(["the", "of", "and", "to", "in"]) if rng.random() < 0.22 else sentence(rng, 1, "thofandi") for _ in range(200))
+    rows = [(i, prose(), "en") for i in range(40)] + [(40, sentence(rng, 250, "thofandi"), "en")]
+    found = by_id(judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert [i for i, r in found.items() if not r.kept] == [40]
+    assert not found[40].base_failed and found[40].class_distance < 0.27
+
+
 def test_fingerprints(docs, texts):
     found = by_id(fingerprint(docs))
     same = collections.defaultdict(set)
