@@ -57,22 +57,28 @@ def match_saved_corpus(
 
 
 def merge_new_postings(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Merge the days not yet merged into the de-duplicated postings table at ``path``; return the table.
+    """Merge the days that are new or have changed into the de-duplicated postings table at ``path``; return the table.
 
     Each UTC day of insertions is one batch.  The outstanding days are merged
     in one job that appends exactly what merging them one by one in date order
     would.  The table is append-only, and as read it is the smallest id per
-    content.  A second table beside it records the merged days; days whose
-    record was lost in a stop are merged again, which adds nothing.
+    content.  A second table beside it records each merged day with the number
+    of its postings and a sum over their ids.  A day for which these differ,
+    because postings came later or its record was lost in a stop, is merged
+    again, which adds only what the table lacks.
     """
     target = path or scratch_path(spark, "postings-dedup")
     postings = read_table(spark, tables_dir, "job_postings")
-    rows, days = read_runs(spark, f"{target}/rows"), read_runs(spark, f"{target}/days")
+    rows, days = read_runs(spark, f"{target}/rows"), read_runs(spark, f"{target}/day-states")
     day = F.to_date("inserted_at")
-    new = postings if days is None else postings.join(F.broadcast(days), day == days["merged_day"], "left_anti")
-    fresh = cut_lineage(new.select(day.alias("merged_day")).distinct())
+    ids = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("ids")
+    fresh = postings.groupBy(day.alias("merged_day")).agg(F.count("*").alias("n"), ids)
+    if days is not None:
+        fresh = fresh.join(F.broadcast(days), [fresh[c].eqNullSafe(days[c]) for c in fresh.columns], "left_anti")
+    fresh = cut_lineage(fresh)
+    new = postings.join(F.broadcast(fresh), day.eqNullSafe(fresh["merged_day"]), "left_semi")
     if rows is None or fresh.take(1):
         found = C.replay_daily_merges(new, day).drop("_day")
         append_run(found if rows is None else C.unknown_postings(rows, found), f"{target}/rows")
-        append_run(fresh, f"{target}/days")
+        append_run(fresh, f"{target}/day-states")
     return C.dedup_postings(read_runs(spark, f"{target}/rows")).select(*postings.columns)

@@ -67,3 +67,21 @@ def test_merging_again_adds_nothing(spark, small, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "rows")).count()
     assert io.merge_new_postings(spark, small, str(tmp_path)).count() == first
     assert spark.read.parquet(str(tmp_path / "rows")).count() == rows
+
+
+def test_merging_a_day_that_has_grown(spark, tmp_path):
+    """Made-up postings, of which some come after their day was merged."""
+    from datetime import datetime
+
+    from jobscope.plans import io
+
+    schema = "id long, job_query string, title string, company string, location string, description string, inserted_at timestamp"
+    row = lambda i, text, day: (i, "q", "t", "c", "l", text, datetime(2026, 3, day, 12))
+    runs = [[row(2, "a", 1), row(3, "b", 2)], [row(4, "c", 2), row(5, "a", 2)], [row(1, "d", 1)], []]
+    found = []
+    for i in range(len(runs)):
+        tables = str(tmp_path / str(i))
+        spark.createDataFrame(sum(runs[: i + 1], []), schema).write.parquet(f"{tables}/job_postings.parquet")
+        found.append(sorted(r.id for r in io.merge_new_postings(spark, tables, str(tmp_path / "merged")).collect()))
+    assert found == [[2, 3], [2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4]]
+    assert spark.read.parquet(str(tmp_path / "merged" / "rows")).count() == 4
