@@ -26,9 +26,15 @@ def _with_text(done: DataFrame, docs: DataFrame, text) -> DataFrame:
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those of which no language has two fifths of the words."""
-    found = identify_languages(docs, train_language_model(docs), whole=True)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.4)).select("row.*")
+    """Drop documents without a letter and those of which no language has two fifths of the words.
+
+    Where no document names its language there is nothing to learn languages
+    from; then only documents without a letter are dropped.
+    """
+    model = train_language_model(docs)
+    found = identify_languages(docs, model, whole=True)
+    clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.4)
+    return found.where(clear if model.languages else F.col("n_words") > 0).select("row.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -20,3 +21,9 @@ def test_stages(spark, request, tokenizers, tmp_path, table):
         if i < 4:
             assert rows.columns == COLUMNS and rows.count() <= before
     assert (rows.count() > 0) == (table == "docs")
+
+
+def test_documents_without_a_language_stay(spark, docs, texts):
+    unlabelled = docs.select(*COLUMNS).withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.identified(spark, unlabelled, "").collect()}
+    assert kept == {i for i, text in texts if any(c.isalpha() for c in text or "")}
