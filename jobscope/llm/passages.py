@@ -1,18 +1,58 @@
-"""Remove lines or paragraphs that repeat elsewhere in the corpus, all but their earliest occurrence."""
+"""Remove passages that repeat elsewhere in the corpus, all but their earliest occurrence."""
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.shared import stored
-from jobscope.llm.units import lines_of, without_lines
+from jobscope.llm.shared import groups_of, map_texts, stored, texts_of
+from jobscope.llm.units import digest
+
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff]")
+_REMOVED = "array<struct<start: long, length: long, first_doc_id: long>>"
+
+
+def passages_of(text: bytes, min_words: int) -> set[tuple[int, int, bytes]]:
+    """First line, last line and digest of every passage of ``text`` that is compared.
+
+    These are paragraphs, and from each line on and up to each line the
+    shortest run of lines that has ``min_words`` words.  Whatever longer run of
+    lines two texts share, such runs cover all of it.
+    """
+    found, numbers, lines, sizes, begin = set(), [], [], [0], 0
+    for i, line in enumerate([*text.split(b"\n"), b""]):
+        if words := line.lower().split():
+            numbers.append(i)
+            lines.append(b" ".join(words))
+            sizes.append(sizes[-1] + len(words) + (0 if line.isascii() else len(_UNSPACED.findall(line.decode())) // 2))
+        else:
+            if len(lines) > begin + 1 and sizes[-1] - sizes[begin] >= min_words:
+                found.add((numbers[begin], numbers[-1], digest(b" ".join(lines[begin:]))))
+            begin = len(lines)
+    if sizes[-1] < min_words:
+        return found
+    own = [digest(line) for line in lines]
+    runs = {(a, bisect_left(sizes, sizes[a] + min_words)) for a in range(len(lines))}
+    runs |= {(bisect_right(sizes, sizes[b] - min_words) - 1, b) for b in range(1, len(sizes))}
+    for a, b in runs:
+        if a >= 0 and b < len(sizes):
+            found.add((numbers[a], numbers[b - 1], own[a] if b == a + 1 else digest(b"".join(own[a:b]))))
+    return found
 
 
 def drop_repeated_units(docs: DataFrame, min_words: int = 10) -> DataFrame:
-    """Keep only the earliest occurrence of each line of at least ``min_words`` words.
+    """Keep only the earliest occurrence of each passage of at least ``min_words`` words.
 
-    A paragraph without inner line breaks is a line.  Lines are compared in
+    A passage is a line, a run of neighbouring lines, or a paragraph (what
+    stands between blank lines) however its lines are broken.  In scripts
+    without spaces two characters count as a word.  Passages are compared in
     lower case (A-Z) with runs of white space as one space, by a 128-bit
     digest.  The earliest is that in the smallest ``doc_id``, then the first
     in its text.
@@ -25,16 +65,38 @@ def drop_repeated_units(docs: DataFrame, min_words: int = 10) -> DataFrame:
     its text.
     """
 
-    def key(line: bytes) -> bytes:
-        words = line.lower().split()
-        return b" ".join(words) if len(words) >= min_words else b""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in groups_of(batches):
+            rows = [(i, *x) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True) for x in passages_of(text.encode(), min_words)]
+            pairs = np.frombuffer(b"".join(x[3] for x in rows), "<i8").reshape(-1, 2)
+            columns = [pa.array([x[k] for x in rows], pa.int64()) for k in range(3)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["doc_id", "line", "end", "hi", "lo"])
+
+    def drop(batch: pa.RecordBatch) -> list:
+        texts, counts, gone = [], [], []
+        for text, spans in zip(*(batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("text", "spans")), strict=True):
+            lines, first, at, own = text.split("\n"), {}, 0, []
+            for span in spans or ():
+                for i in range(span["line"], span["end"] + 1):
+                    first[i] = min(first.get(i, span["first_doc_id"]), span["first_doc_id"])
+            for i, line in enumerate(lines if first else ()):
+                size = len(line.encode())
+                if i in first:
+                    own.append({"start": at, "length": size, "first_doc_id": first[i]})
+                at += size + 1
+            texts.append("\n".join(x for i, x in enumerate(lines) if i not in first) if first else text)
+            counts.append(len(lines))
+            gone.append(own)
+        span = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "length", "first_doc_id")]))
+        return [pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array([len(x) for x in gone], pa.int64()), pa.array(gone, span)]
 
-    lines = stored(lines_of(docs, key).where("doc_id is not null"), "passage-lines")
-    place = F.struct("doc_id", "line")
-    first = lines.groupBy("hi", "lo").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hi", "lo", "first")
-    removed = lines.join(first, ["hi", "lo"]).where(place != F.col("first"))
-    spans = removed.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "length", F.col("first.doc_id").alias("first_doc_id"), "line"))).alias("spans"))
+    rows = texts_of(docs).where("doc_id is not null")
+    passages = stored(rows.mapInArrow(read, "doc_id long, line long, end long, hi long, lo long"), "passages")
+    place = F.struct("doc_id", "line", "end")
+    first = passages.groupBy("hi", "lo").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hi", "lo", "first")
+    # In a text that repeats itself a passage may overlap its first occurrence, which stays whole.
+    line = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("line", F.col("first.end") + 1)).otherwise(F.col("line"))
+    again = passages.join(first, ["hi", "lo"]).where(place != F.col("first")).select("doc_id", line.alias("line"), "end", F.col("first.doc_id").alias("first_doc_id"))
+    spans = again.where("line <= end").groupBy("doc_id").agg(F.collect_set(F.struct("line", "end", "first_doc_id")).alias("spans"))
     spans = stored(spans, "passage-spans")
-    kept = without_lines(docs, spans.select("doc_id", F.col("spans.line").alias("lines")))
-    pieces = F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["length"].alias("length"), x["first_doc_id"].alias("first_doc_id")))
-    return kept.join(spans.select("doc_id", pieces.alias("removed")), "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<struct<start:long,length:long,first_doc_id:long>>")))
+    return map_texts(texts_of(docs).join(spans.hint("shuffle_hash"), "doc_id", "left"), drop, f"text string, n_lines long, n_dropped long, removed {_REMOVED}")

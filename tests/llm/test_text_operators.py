@@ -101,6 +101,22 @@ def test_repeated_units(docs, texts):
         assert found[i].n_dropped == len(found[i].removed)
 
 
+def test_repeated_passages_of_short_lines(spark):
+    """Made-up verse, a paragraph broken elsewhere, Chinese text, and a text that repeats itself."""
+    verse = "one two three\nfour five\n\nsix seven eight\nnine ten eleven\ntwelve"
+    wrapped = "a b c d e f\ng h i j k l m"
+    chinese = "天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往"
+    found = [
+        (1, f"start\n{verse}\nend", f"start\n{verse}\nend"), (2, f"other\n{verse}\nlast", "other\nlast"),
+        (3, f"x\n\n{wrapped}\n\ny", f"x\n\n{wrapped}\n\ny"), (4, "z\n\na b c\nd e f g h i\nj k l m\n\nw", "z\n\n\nw"),
+        (5, chinese, chinese), (6, f"{chinese}\nnew", "new"),
+        (7, "\n".join(["la la"] * 30), "\n".join(["la la"] * 5)), (8, "four five\nsix seven eight\nthirteen", "four five\nsix seven eight\nthirteen"),
+    ]
+    kept = by_id(drop_repeated_units(spark.createDataFrame([x[:2] for x in found], "doc_id long, text string")))
+    assert {i: kept[i].text for i in kept} == {i: text for i, _, text in found}
+    assert all(r.n_dropped == len(r.removed) for r in kept.values())
+
+
 def check_repeated_strings(docs, texts):
     found, seen = by_id(remove_repeats(docs)), set()
     for i, text in texts:
