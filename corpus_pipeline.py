@@ -50,8 +50,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; a character that a cut would halve goes too."""
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    return _with_text(remove_repeats(docs, whole=True), docs, text)
+    return _with_text(remove_repeats(docs, whole=True, characters=True), docs, F.col("kept").cast("string"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -238,14 +238,14 @@ def repeated_spans(docs: DataFrame, length: int = 50, most_names: int = 16_000_0
     return lists
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, whole: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, whole: bool = False, characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts in a document with a smaller ``doc_id``.
 
     Strings are judged on the input and never cross documents.  Columns:
     ``doc_id``; ``kept``, the remaining bytes (binary: a cut may fall inside a
     character); ``n_bytes``; ``n_removed``; ``removed``, the maximal removed
     runs as ``start`` and ``length`` in bytes.  ``whole`` adds the input row as
-    ``row``.  Null counts as an empty text.  Rows that share a ``doc_id`` are
+    ``row``.  ``characters`` widens every cut to whole characters.  Null counts as an empty text.  Rows that share a ``doc_id`` are
     cut alike; a row without one is left whole.
     """
     spans = repeated_spans(docs, length)
@@ -261,6 +261,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole: bool = False) -> Da
                 np.add.at(depth, first, 1)
                 np.add.at(depth, np.minimum(first + count + length - 1, len(raw)), -1)
                 covered = np.cumsum(depth[:-1]) > 0
+                if characters:
+                    nth = np.cumsum(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80) - 1
+                    covered = (np.bincount(nth, covered) > 0)[nth]
                 turn = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]])))
                 own = [{"start": int(a), "length": int(b - a)} for a, b in zip(turn[::2], turn[1::2], strict=True)]
                 left = np.frombuffer(raw, np.uint8)[~covered].tobytes()

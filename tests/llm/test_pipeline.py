@@ -27,3 +27,12 @@ def test_documents_without_a_language_stay(spark, docs, texts):
     unlabelled = docs.select(*COLUMNS).withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in corpus_pipeline.identified(spark, unlabelled, "").collect()}
     assert kept == {i for i, text in texts if any(c.isalpha() for c in text or "")}
+
+
+def test_cuts_fall_between_characters(spark):
+    """Made-up texts with replacement characters of their own; the copy's first and last common bytes lie inside characters."""
+    shared = "".join(chr(0x4E00 + 7 * i) for i in range(30))
+    found = ["a\ufffdb", f"\u00e9{shared}\u00e9", f"\ufffd\u00e8\u00a9{shared}\u00e8\ufffd"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(found)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert kept == {0: found[0], 1: found[1], 2: "\ufffd\u00e8\ufffd"}
