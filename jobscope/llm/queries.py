@@ -7,11 +7,14 @@ TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.llm.chosen_path import near_duplicates
+from jobscope.llm.collocations import mine_phrases
+from jobscope.llm.cover_tree import near_vectors
 from jobscope.llm.fingerprints import fingerprint_text, lexicon, likeness, subset_hashes, with_next
 from jobscope.llm.language import identify_languages, train_language_model
 from jobscope.llm.line_index import drop_frequent_lines
@@ -22,6 +25,7 @@ from jobscope.llm.quality import judge_quality
 from jobscope.llm.repeats import remove_repeats
 from jobscope.llm.shared import texts_of
 from jobscope.llm.toxicity import score_toxicity, train_toxicity_model
+from jobscope.llm.vector_codes import encode_vectors, fit_codebooks, with_label_error
 from jobscope.session import read_table
 
 
@@ -109,3 +113,24 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=3, similarity=0.85)
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with what that loses, and a digest of the codebooks."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    numbers = ",".join(str(x) for book in books.parts for x in book.ravel())
+    coded = with_label_error(encode_vectors(vectors, books))
+    return coded.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
