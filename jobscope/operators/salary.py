@@ -98,6 +98,21 @@ def salary_stats(salaries: DataFrame, hourly_below: int = 1000) -> DataFrame:
     )
 
 
+def salary_demand_relation(salaries: DataFrame) -> DataFrame:
+    """Per job, the number of facts and the Pearson correlation between demand level and median salary.
+
+    Repeated rows are one fact; rows without a job, a salary or one of the
+    five demand labels are left out.  ``correlation`` is rounded to 6 decimals,
+    and NULL where all levels or all salaries are equal.
+    """
+    level, pay = demand_level("demand").alias("level"), F.col("salary_med").alias("pay")
+    facts = salaries.select("job", "loc", "salary_med", "demand").distinct().select("job", level, pay).dropna()
+    spread = F.stddev_pop("level") * F.stddev_pop("pay")
+    relation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_pop("level", "pay") / F.nullif(spread, F.lit(0.0))))
+    varied = (F.min("level") < F.max("level")) & (F.min("pay") < F.max("pay"))
+    return facts.groupBy("job").agg(F.count(F.lit(1)).alias("facts"), F.when(varied, F.round(relation, 6)).alias("correlation"))
+
+
 def postings_by_city(corpus: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Postings per city, with the coordinates of the gazetteer's entry of exactly that name.
 

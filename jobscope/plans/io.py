@@ -3,12 +3,14 @@ incrementally maintained de-duplicated postings table."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.operators import corpus as C
 from jobscope.plans.matching import MANY_COLUMNS, _attach, load_corpus, run_one_resume
-from jobscope.operators.matching import top_k
+from jobscope.operators.matching import read_posting_index, save_posting_index, top_k
 from jobscope.session import cut_lineage, read_table, scratch_path
 from jobscope.sources import files
 from jobscope.sources.tables import append_run, read_runs
@@ -42,16 +44,22 @@ def match_saved_corpus(
     resume_id: str | None = None,
     k: int = 20,
 ) -> DataFrame:
-    """Match one resume against a stored corpus without cleaning postings again.
+    """Match one resume against a stored corpus without cleaning postings or counting terms again.
 
     When ``path`` is not given, the corpus is first prepared and stored in
-    the session's scratch folder (the first half of the two-stage run).
+    the session's scratch folder (the first half of the two-stage run).  The
+    first match against a corpus stores its posting index in the folder
+    ``<path>-index``; later ones read it.  A corpus that was saved again has
+    other files, so it gets a new index.
     """
     if path is None:
         path = scratch_path(spark, "corpus")
         files.save_corpus(load_corpus(spark, tables_dir), path)
     stored = files.read_corpus(spark, path)
-    run = run_one_resume(spark, tables_dir, resume_id, corpus=stored)
+    version = sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()[:16]
+    beside = f"{path.rstrip('/')}-index/corpus={version}"
+    index = read_posting_index(spark, beside) or save_posting_index(stored, beside)
+    run = run_one_resume(spark, tables_dir, resume_id, corpus=stored, index=index)
     best = top_k(run.scores, k).withColumn("rank", F.col("rank").cast("int"))
     return _attach(best, run.corpus, MANY_COLUMNS)
 

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from jobscope.functions.text import clean_text
 from jobscope.operators.corpus import prepare_corpus
 from jobscope.operators.matching import (
+    DEFAULT_BLOCK_RESUMES,
     PostingIndex,
-    build_posting_index,
+    best_scores,
+    explain_scores,
     positive_scores,
     rank_all,
+    save_posting_index,
     score_one,
     top_k,
     top_matches_from_scores,
 )
-from jobscope.session import cut_lineage, read_table
+from jobscope.session import cut_lineage, read_table, scratch_path
 
 MATCH_VIEW = "match"
 
@@ -62,10 +65,14 @@ def run_one_resume(
     resume_id: str | None = None,
     num_features: int | None = None,
     corpus: DataFrame | None = None,
+    index: PostingIndex | None = None,
 ) -> MatchRun:
+    """Score one resume; a stored ``corpus`` and its ``index`` save preparing them again."""
     rid = resume_id if resume_id is not None else default_resume_id(spark, tables_dir)
-    corpus = cut_lineage(corpus if corpus is not None else load_corpus(spark, tables_dir))
-    index = build_posting_index(corpus, num_features)
+    if corpus is None:
+        corpus = cut_lineage(load_corpus(spark, tables_dir))
+    if index is None:
+        index = save_posting_index(corpus, scratch_path(spark, "posting-index"), num_features, peaks=False)
     resume = clean_resumes(spark, tables_dir).where(F.col("resume_id") == F.lit(rid))
     scores = score_one(index, resume).select(F.lit(rid).cast("string").alias("resume_id"), "id", "similarity")
     return MatchRun(corpus, index, rid, scores)
@@ -109,12 +116,34 @@ def match_resumes(
     spark: SparkSession, tables_dir: str, k: int = 20, num_features: int | None = None
 ) -> DataFrame:
     """Top k postings for every resume in one run, each scored as if alone."""
+    corpus, _, _, best = _best_of_all(spark, tables_dir, k, num_features)
+    return _attach(best, corpus, MANY_COLUMNS)
+
+
+def _best_of_all(
+    spark: SparkSession, tables_dir: str, k: int, num_features: int | None = None, few: int = DEFAULT_BLOCK_RESUMES
+) -> tuple[DataFrame, PostingIndex, DataFrame, DataFrame]:
+    """The corpus, its index, the clean resumes, and ``resume_id, rank, id, similarity`` of their best postings.
+
+    Up to ``few`` resumes go to every task and meet all postings there; more
+    of them look up their telling terms instead.
+    """
     corpus = cut_lineage(load_corpus(spark, tables_dir))
-    index = build_posting_index(corpus, num_features)
     resumes = clean_resumes(spark, tables_dir)
-    positives = positive_scores(index, resumes)
-    best = top_matches_from_scores(corpus, positives, resumes.select("resume_id"), k)
-    return _attach(best, corpus, MANY_COLUMNS)
+    many = resumes.count() > few
+    index = save_posting_index(corpus, scratch_path(spark, "posting-index"), num_features, peaks=many)
+    scores = best_scores(index, resumes, k) if many else positive_scores(index, resumes)
+    best = top_matches_from_scores(corpus, scores, resumes.select("resume_id"), k)
+    return corpus, index, resumes, best
+
+
+def explain_matches(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Which shared words made the similarity of every resume's best matches, and how much each added.
+
+    The contributions of a match sum to its similarity.
+    """
+    _, index, resumes, best = _best_of_all(spark, tables_dir, k)
+    return explain_scores(index, best.select("resume_id", "rank", "id"), resumes)
 
 
 def match_resumes_hashed(spark: SparkSession, tables_dir: str, k: int = 20, num_features: int = 1 << 18) -> DataFrame:

@@ -143,3 +143,8 @@ def export_by_job(spark: SparkSession, tables_dir: str, path: str | None = None,
     rows = S.job_extracts(_salaries(spark, tables_dir), gazetteer(spark, tables_dir), strict)
     write_extracts(rows, target, "job_slug", JOB_HEADER)
     return rows
+
+
+def salary_demand_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does demand go with pay?  Per job, the correlation between demand level and median salary."""
+    return S.salary_demand_relation(_salaries(spark, tables_dir))

@@ -18,6 +18,7 @@ def test_quarantine_reasons(spark):
         None: "missing", "": "missing", " \r\n\t": "missing",
         '[{"TitleLink": "https': "truncated", "[": "truncated", "[1, tr": "truncated", "[1,": "truncated", '["\\u00': "truncated", "[1.": "truncated",
         "<html>": "not_array", "{}": "not_array", "[] x": "not_array", "[1,]": "not_array", "[01]": "not_array",
+        "[NaN": "not_array", "[NaN]": "not_array", "[1, -Infinity": "not_array", '[{"a": 1, "a": NaN}]': "not_array",
     }
     listings = _listings(spark, [*cases, "[]", '\n [{"TitleLink": "u"}]\r\n'])
     found = {r.body: r.reason for r in K.quarantined_listings(listings).collect()}
@@ -33,6 +34,12 @@ def test_links_of_odd_elements(spark):
     assert sorted((r.listing_id, r.position, r.url) for r in links.collect()) == [(0, 1, "a"), (0, 4, "b")]
 
 
+def test_objects_that_repeat_a_key_are_read(spark):
+    bodies = ['[{"TitleLink": "http://a", "x": 1, "x": 2e999}, {"TitleLink": "b", "TitleLink": "c"}, {"TitleLink": 1, "y": {"z": 1, "z": 2}}]']
+    links, left = K.listing_links(_listings(spark, bodies))
+    assert sorted((r.position, r.url) for r in links.collect()) == [(1, "http://a"), (2, "c")] and left.count() == 0
+
+
 def test_template_text_inside_a_query_stays(spark):
     terms = spark.createDataFrame([(1, "a {p} b", 1)], "term_id int, query string, max_pages int")
     assert K.search_requests(terms, "x?q={q}&page={p}").first().url == "x?q=a {p} b&page=1"
@@ -60,6 +67,16 @@ def test_salary_stats_and_cities(spark):
     assert sorted(tuple(r) for r in cities.collect()) == [("Corrigan, TX", 3, 1.0, 2.0), ("Corrigan, TXX", 1, None, None), ("Remote", 1, None, None)]
 
 
+def test_salary_demand_relation(spark):
+    from jobscope.operators.salary import salary_demand_relation
+
+    facts = [("up", "A", 10, "Low"), ("up", "A", 10, "Low"), ("up", "B", 20, "Medium"), ("up", "C", 40, "Very High")]
+    facts += [("down", "A", 10, "High"), ("down", None, 20, "Low"), ("flat", "A", 10, "Low"), ("flat", "B", 10, "High"), ("one", "A", 1, "Low")]
+    facts += [("none", "A", 1, "low"), (None, "A", 1, "Low"), ("none", "A", None, "Low")]
+    found = salary_demand_relation(spark.createDataFrame(facts, "job string, loc string, salary_med int, demand string"))
+    assert sorted(tuple(r) for r in found.collect()) == [("down", 2, -1.0), ("flat", 2, None), ("one", 1, None), ("up", 3, 1.0)]
+
+
 def test_merging_again_adds_nothing(spark, small, tmp_path):
     from jobscope.plans import io
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from jobscope.operators import features as FT
 from jobscope.operators.matching import (
+    best_scores,
     build_posting_index,
+    explain_scores,
     positive_scores,
+    read_posting_index,
+    save_posting_index,
     score_one,
     top_k,
     top_matches_from_scores,
@@ -137,3 +144,28 @@ def test_block_scoring_sums_pairs_without_an_exchange(spark):
     end = next(i for i in range(start, len(plan)) if "InMemoryTableScan [id" in plan[i])
     # Between the per-(resume, posting) sums and the index scan nothing is shuffled.
     assert not any("Exchange" in line for line in plan[start:end])
+
+
+def test_stored_index_gives_the_same_scores(spark, tmp_path):
+    path = str(tmp_path / "index")
+    assert read_posting_index(spark, path) is None
+    save_posting_index(_corpus(spark, [(9, "old corpus")]), path)
+    save_posting_index(_corpus(spark), path)
+    resume = spark.createDataFrame([("r1", "spark python python rust")], "resume_id string, desc_clean string")
+    assert {r.id: r.similarity for r in score_one(read_posting_index(spark, path), resume).collect()} == EXPECTED
+
+
+def test_best_scores_and_their_explanation(spark, tmp_path):
+    """Made-up word lists, common and rare words mixed; every resume's five best equal those among all scores."""
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(300)]
+    text = lambda n: " ".join(rng.choices(words, [1 / (i + 1) for i in range(300)], k=n))
+    corpus = _corpus(spark, [(i, text(rng.randint(3, 60))) for i in range(400)] + [(900, "")])
+    resumes = spark.createDataFrame([(f"r{i}", text(30)) for i in range(12)] + [("empty", ""), ("odd", "unknown words")], "resume_id string, desc_clean string")
+    index = save_posting_index(corpus, str(tmp_path / "index"))
+    best = top_k(best_scores(index, resumes, 5), 5)
+    expected = top_k(positive_scores(index, resumes), 5)
+    assert sorted(best.collect()) == sorted(expected.collect()) != []
+    parts = explain_scores(index, best.select("resume_id", "rank", "id"), resumes)
+    sums = {(r.resume_id, r.id): r.total for r in parts.groupBy("resume_id", "id").agg(F.sum("contribution").alias("total")).collect()}
+    assert sums == {(r.resume_id, r.id): pytest.approx(r.similarity, abs=1e-6) for r in best.collect()}
