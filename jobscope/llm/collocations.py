@@ -27,8 +27,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 #: A-Z in lower case, all that separates pieces as a line break, a tab as a space.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
-_SLICE = 1 << 22
-_ROW = 1024  # hashes in a row at most, so that Arrow batches stay small
+_SLICE = 1 << 21
+_ROW = 256  # hashes in a row at most, so that Arrow batches stay small
 
 
 class Grams(NamedTuple):
