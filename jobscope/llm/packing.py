@@ -12,6 +12,7 @@ and only its last sequence can be short for want of tokens.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -26,6 +27,11 @@ from jobscope.llm.shared import UnitIds, groups_of
 
 #: Separates words that are encoded in one call; a control character that no ordinary text holds.
 _MARK = "\x01"
+#: Words of printable ASCII characters and Latin letters, whose parts are looked up one by one.
+_PLAIN = re.compile("[!-~\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\u017f]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\u017f]+")
+#: The characters that stand for the bytes 127 to 160 and 173 in byte-level vocabularies.
+_BYTES = {b: 289 + i for i, b in enumerate([*range(127, 161), 173])}
 
 
 class Limits(NamedTuple):
@@ -41,7 +47,9 @@ def word_ids(path: str) -> UnitIds:
     """Ids by the tokenizer file at ``path``, for words between spaces.
 
     The tokenizer must never join text across a space, as those that drop
-    white space do.
+    white space do.  If it also splits words into lower-cased runs of letters,
+    single digits and runs of symbols, the parts of plain words are encoded
+    apart and remembered, which is several times as fast as whole words.
     """
     from tokenizers import Tokenizer
 
@@ -49,7 +57,24 @@ def word_ids(path: str) -> UnitIds:
     one = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     mark = one(_MARK)
 
+    @lru_cache(maxsize=300_000)
+    def part(text: str) -> list[int]:
+        text = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTES)
+        return [token.id for token in tokenizer.model.tokenize(text)]
+
+    def by_parts(word: str) -> list[int]:
+        return [i for x in _PARTS.findall(word.lower()) for i in part(x)]
+
+    probes = [*map(chr, [*range(33, 127), *range(0xC0, 0x180)]), "It's", "aB'REc'lld9", "12ab", "x--y...", "\xc0\u0130\u0178z"]
+    apart = [w for w in probes if _PLAIN.fullmatch(w)]
+    splits = all(by_parts(w) == one(w) for w in apart)
+
     def encode(words: list[str]) -> list[list[int]]:
+        plain = [bool(splits and _PLAIN.fullmatch(w)) and "<|" not in w for w in words]
+        rest = iter(joined([w for w, p in zip(words, plain, strict=True) if not p]))
+        return [by_parts(w) if p else next(rest) for w, p in zip(words, plain, strict=True)]
+
+    def joined(words: list[str]) -> list[list[int]]:
         if len(mark) != 1:
             return [one(w) for w in words]
         plain = [w for w in words if _MARK not in w]
