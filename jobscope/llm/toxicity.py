@@ -124,8 +124,8 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], share: float | None =
     label = fit_label_model(votes, float(truth.mean())).posterior
     share = truth.mean() if share is None else share
     up, down = share / truth.mean(), (1 - share) / (1 - truth.mean())  # from the sample's odds to those among all texts
-    label = label * up / (label * up + (1 - label) * down)
-    balance = np.where(truth, up, down)
+    balance = label * up + (1 - label) * down
+    label = label * up / balance
     count = np.bincount(feature, minlength=1 << _BITS)
     pull = np.abs(np.bincount(feature, (label - label.mean())[text], minlength=1 << _BITS)) / np.sqrt(np.maximum(count, 5))
     telling = np.zeros(1 << _BITS, bool)
@@ -155,7 +155,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column | No
     known = labels.where(F.col("toxic").isNotNull() & (F.lit(True) if usable is None else usable)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     sample = sample_rows(known, "toxic", most)
-    rows = docs.select("doc_id", "text").where("text is not null").join(sample, "doc_id").orderBy("doc_id", "text").collect()
+    # The sample is bounded by ``most``, so it goes to the texts and no text is shuffled to meet it.
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text").collect()
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return fit_toxicity_model([r.text for r in rows], [r.toxic for r in rows], share)
 
