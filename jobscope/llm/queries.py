@@ -105,9 +105,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the lines and paragraphs that occurred earlier in the corpus."""
+    """Documents without the sentences, lines and paragraphs that occurred earlier in the corpus."""
     kept = drop_repeated_units(read_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_lines", "n_dropped", "removed", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "text", "n_bytes", "n_removed", "removed")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

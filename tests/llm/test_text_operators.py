@@ -168,3 +168,13 @@ def test_empty_and_repeated_rows(no_docs, repeated_docs):
         assert operator(no_docs).count() == 0
         rows = operator(repeated_docs).collect()
         assert len(rows) == 4 and len({str(r) for r in rows if r.doc_id == 1}) == 1
+
+
+def test_repeated_passages_inside_lines(spark):
+    """A made-up passage that starts and ends in mid-line, between other sentences."""
+    passage = "The red fox ran over the old bridge. It met no one there! Was the mill still open, or had all of them left?"
+    found = [(1, f"First words here. {passage} Last words."), (2, f"Something else.  {passage} More text\nnext line"), (3, passage.upper()), (4, None)]
+    kept = by_id(drop_repeated_units(spark.createDataFrame(found, "doc_id long, text string")))
+    assert {i: r.text for i, r in kept.items()} == {1: found[0][1], 2: "Something else.  More text\nnext line", 3: "", 4: ""}
+    assert [(x.start, x.length, x.first_doc_id) for x in kept[2].removed] == [(17, len(passage) + 1, 1)]
+    assert [kept[i].n_removed for i in (1, 2, 3)] == [0, len(passage) + 1, len(passage)]
