@@ -11,7 +11,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Words (runs of letters) of several texts, in reading order."""
+    """Words (runs of letters and combining marks with a letter among them) of several texts, in reading order."""
 
     letters: np.ndarray  # lower-cased code points of the joined texts, 0 where no letter is
     start: np.ndarray  # of each word, in ``letters``
@@ -23,7 +23,7 @@ class Words(NamedTuple):
 def _folded() -> np.ndarray:
     """The lower-case form of each code point that is a letter or a combining mark; 0 for all others."""
     table = np.zeros(0x110000, np.uint32)
-    for code in [*range(0xD800), *range(0xE000, 0x32000)]:
+    for code in [*range(0xD800), *range(0xE000, 0x34000)]:
         letter = chr(code)
         if letter.isalpha() or 0x300 <= code < 0x370:
             low = letter.lower()
@@ -38,6 +38,11 @@ def read_words(texts: list[str]) -> Words:
     inside = np.concatenate([[False], letters > 0, [False]])
     turns = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = turns[::2], turns[1::2]
+    real = np.concatenate([[0], np.cumsum((letters > 0) & ((letters < 0x300) | (letters >= 0x370)))])
+    bare = real[end] == real[start]  # marks alone
+    for i in np.flatnonzero(bare):
+        letters[start[i] : end[i]] = 0
+    start, end = start[~bare], end[~bare]
     return Words(letters, start, end, np.searchsorted(np.cumsum(lengths), start, "right"))
 
 

@@ -100,3 +100,11 @@ def test_toxicity(spark, docs, no_docs):
     assert np.mean([found[i].predicted == toxic for i, _, toxic in rows if i >= 300]) > 0.95
     assert score_toxicity(no_docs, model).count() == 0 and score_toxicity(docs, model).where("score between 0 and 1").count() == docs.count()
     assert fit_toxicity_model([], []).bias < 0
+
+
+def test_texts_without_a_letter(spark):
+    """A combining mark alone is no word, so there is nothing to tell a language from."""
+    model = fit_language_model(["one two three four"] * 5 + ["eins zwei drei vier"] * 5, ["en"] * 5 + ["de"] * 5)
+    rows = spark.createDataFrame([(1, "́"), (2, "12 ́́ !"), (3, None), (4, "dréi vier")], "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.n_words) for r in identify_languages(rows, model).collect()}
+    assert found == {1: ("und", 0), 2: ("und", 0), 3: ("und", 0), 4: ("de", 2)}
