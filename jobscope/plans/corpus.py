@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobscope.functions.text import tokens
 from jobscope.operators import corpus as C
 from jobscope.operators import features as FT
+from jobscope.operators.crossposts import cross_posted
 from jobscope.plans.matching import default_resume_id, load_corpus
 from jobscope.session import cut_lineage, read_table, scratch_path
 from jobscope.sources.files import read_corpus, save_corpus
@@ -76,6 +77,11 @@ def job_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cross_posted_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same job advertised by several companies on other boards: nearly equal descriptions, in groups."""
+    return cross_posted(cut_lineage(C.prepare_corpus(read_table(spark, tables_dir, "board_postings"))))
+
+
 def _docs_with_resume(spark: SparkSession, tables_dir: str, resume_id: str | None = None) -> DataFrame:
     rid = resume_id if resume_id is not None else default_resume_id(spark, tables_dir)
     resumes = read_table(spark, tables_dir, "resume_texts").where(F.col("resume_id") == F.lit(rid))
