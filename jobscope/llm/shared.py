@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobscope.session import scratch_path
+from jobscope.session import forget, stored
+
+__all__ = ["BLANK", "UnitIds", "forget", "groups_of", "let", "map_texts", "stored", "texts_of", "words_of"]
 
 #: White space as a regular expression's class: space and U+0009 to U+000D.
 BLANK = r"\x20\x09-\x0D"
@@ -51,32 +53,6 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{BLANK}]+"), "")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet in the session's shared scratch folder and read it back.
-
-    That cuts the lineage: a lost executor costs only its own tasks.  The
-    folder is deleted by ``forget`` or when the session's JVM ends.  Spark
-    deletes shuffle files once the driver has collected what refers to them,
-    so the driver is asked to do that now.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    where.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(where)
-    spark._jvm.System.gc()
-    table = spark.read.schema(df.schema).parquet(path)
-    table.stored_in = where
-    return table
-
-
-def forget(*tables: DataFrame) -> None:
-    """Delete tables made by ``stored`` that nothing will read again."""
-    for table in tables:
-        where = table.stored_in
-        where.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(where, True)
-
-
 def groups_of(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``most`` bytes of text, so that memory doesn't follow the batch size."""
     for batch in batches:
