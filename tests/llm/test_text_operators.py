@@ -48,6 +48,18 @@ def test_quality_of_texts_without_common_words(spark):
     assert not found[40].base_failed and found[40].class_distance < 0.27
 
 
+def test_quality_judges_both_distances_against_one_language(spark):
+    """The keywords must fail also if there are texts in a language of quite other words, made up here."""
+    rng = random.Random(6)
+    prose = lambda common: " ".join(rng.choice(common) if rng.random() < 0.22 else sentence(rng, 1, "thofandi") for _ in range(200))
+    rows = [(i, prose(["the", "of", "and", "to", "in"]), "en") for i in range(40)] + [(40, sentence(rng, 250, "thofandi"), "en")]
+    rows += [(i, prose(["ja", "og", "det", "som"]), "xx") for i in range(41, 61)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [i for i, r in by_id(judge_quality(docs)).items() if not r.kept] == [40]
+    unknown = by_id(judge_quality(docs.selectExpr("doc_id", "text", "cast(null as string) as lang")))
+    assert all(r.kept and r.word_distance is None for r in unknown.values())
+
+
 def test_fingerprints(docs, texts):
     found = by_id(fingerprint(docs))
     same = collections.defaultdict(set)
