@@ -169,3 +169,17 @@ def test_best_scores_and_their_explanation(spark, tmp_path):
     parts = explain_scores(index, best.select("resume_id", "rank", "id"), resumes)
     sums = {(r.resume_id, r.id): r.total for r in parts.groupBy("resume_id", "id").agg(F.sum("contribution").alias("total")).collect()}
     assert sums == {(r.resume_id, r.id): pytest.approx(r.similarity, abs=1e-6) for r in best.collect()}
+
+
+@pytest.mark.parametrize("num_features", [None])
+def test_only_the_best_pairs_leave_a_block(spark, tmp_path, monkeypatch, num_features):
+    """Made-up word lists that all share words: blocks smaller than the tables lose nothing and pass on no other pairs."""
+    monkeypatch.setattr("jobscope.operators.matching.BLOCK_POSTINGS", 7, raising=False)
+    monkeypatch.setattr("jobscope.operators.matching.BLOCK_RESUMES", 2, raising=False)
+    rng = random.Random(3)
+    text = lambda: " ".join(rng.choices([f"w{i}" for i in range(12)], k=8))
+    resumes = spark.createDataFrame([(f"r{i}", text()) for i in range(5)], "resume_id string, desc_clean string")
+    index = save_posting_index(_corpus(spark, [(i, text()) for i in range(90)]), str(tmp_path / "index"), num_features)
+    best = best_scores(index, resumes, 3)
+    assert best.count() == 15
+    assert sorted(top_k(best, 3).collect()) == sorted(top_k(positive_scores(index, resumes), 3).collect())
