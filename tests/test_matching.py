@@ -171,7 +171,7 @@ def test_best_scores_and_their_explanation(spark, tmp_path):
     assert sums == {(r.resume_id, r.id): pytest.approx(r.similarity, abs=1e-6) for r in best.collect()}
 
 
-@pytest.mark.parametrize("num_features", [None])
+@pytest.mark.parametrize("num_features", [None, 1 << 18])
 def test_only_the_best_pairs_leave_a_block(spark, tmp_path, monkeypatch, num_features):
     """Made-up word lists that all share words: blocks smaller than the tables lose nothing and pass on no other pairs."""
     monkeypatch.setattr("jobscope.operators.matching.BLOCK_POSTINGS", 7, raising=False)
