@@ -8,19 +8,28 @@ only list and read that folder (partition pruning).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOCATION_LAYOUT = "location string, job string, salary_med int, demand int"
 JOB_LAYOUT = "job string, location string, salary_med int, demand int, lon double, lat double"
 
 
+def _tasks(spark: SparkSession) -> int:
+    """How many tasks create files: set, as Spark would leave many small files to one task."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_extracts(rows: DataFrame, path: str, key: str, columns: list[str]) -> None:
     """Write ``columns`` as header CSV files under ``path/<key>=<value>/``.
 
-    No shuffle by key: a hot key (a big city) would land in one task.  Each
-    task sorts its own rows by key and writes one file per key it holds.
+    Each task gets a range of rows in the order of ``key`` and then all other
+    columns, and writes one file per key it holds.  So most keys have one file
+    however many tasks there are, and a hot key (a big city) is still shared
+    between tasks.
     """
     (
         rows.select(key, *columns)
+        .repartitionByRange(_tasks(rows.sparkSession), key, *columns)
         .sortWithinPartitions(key)
         .write.mode("errorifexists")
         .partitionBy(key)
@@ -38,24 +47,14 @@ def partition_dir(spark: SparkSession, path: str, key: str, value: str) -> str:
     return f"{path.rstrip('/')}/{key}={utils.escapePathName(value)}"
 
 
-def write_empty_extracts(spark: SparkSession, path: str, key: str, values: list[str], header: list[str]) -> None:
+def write_empty_extracts(spark: SparkSession, path: str, key: str, values: DataFrame | list[str], header: list[str]) -> None:
     """Create a header-only CSV file in the folder of each key without rows.
 
-    ``values`` is bounded by the gazetteer (a city list), not by the facts.
+    ``values``: the keys, as a list or as a table with the column ``key``.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    line = (",".join(header) + "\n").encode("utf-8")
-    for value in values:
-        target = jvm.org.apache.hadoop.fs.Path(partition_dir(spark, path, key, value) + "/part-00000-empty.csv")
-        fs = target.getFileSystem(conf)
-        if fs.exists(target):
-            continue
-        out = fs.create(target, False)
-        try:
-            out.write(bytearray(line))
-        finally:
-            out.close()
+    keys = spark.createDataFrame([(v,) for v in values], f"{key} string") if isinstance(values, list) else values
+    lines = keys.select(key, F.lit(",".join(header)).alias("value"))
+    lines.repartition(_tasks(spark), key).write.mode("append").partitionBy(key).text(path)
 
 
 def read_extract(spark: SparkSession, path: str, key: str, value: str, layout: str = LOCATION_LAYOUT) -> DataFrame:

@@ -59,3 +59,11 @@ def test_extracts_and_layout_check(spark, tmp_path):
         ("Salt Lake City, UT", "J", 10, 3)
     ]
     assert read_extract(spark, target, "city_slug", "Richmond").collect() == []
+
+
+def test_extracts_have_few_files(spark, tmp_path):
+    rows = spark.range(400).selectExpr("concat('City_', id % 40) AS city_slug", "'J' AS job", "int(id) AS salary_med").repartition(10)
+    write_extracts(rows, str(tmp_path / "ex"), "city_slug", ["job", "salary_med"])
+    files_written = list((tmp_path / "ex").glob("city_slug=*/*.csv"))
+    assert len(files_written) <= 40 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.option("header", True).csv(str(tmp_path / "ex")).count() == 400
