@@ -120,20 +120,15 @@ def export_by_location(spark: SparkSession, tables_dir: str, path: str | None =
     gaz = gazetteer(spark, tables_dir)
     rows = S.location_extracts(_salaries(spark, tables_dir), gaz)
     write_extracts(rows, target, "city_slug", LOCATION_HEADER)
-    # Count what was written: the counts then describe the files themselves.
-    written = spark.read.schema("location string, job string, salary_med int, demand int, city_slug string").option(
-        "header", True
-    ).option("escape", '"').csv(target)
-    counts = written.groupBy("location").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted from the rows, not from the files: there are as many files as cities.
+    counts = rows.groupBy("location").agg(F.count(F.lit(1)).alias("rows"))
     cities = gaz.select("location", _city_slug("location").alias("city_slug"))
     result = cities.join(counts, "location", "left").select(
         "location", "city_slug", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
-    # Header-only extracts for slugs without rows; bounded by the gazetteer.
-    missing = cities.select("city_slug").distinct().join(
-        written.select("city_slug").distinct(), "city_slug", "left_anti"
-    )
-    write_empty_extracts(spark, target, "city_slug", [r["city_slug"] for r in missing.collect()], LOCATION_HEADER)
+    # Header-only extracts for slugs without rows.
+    missing = cities.select("city_slug").distinct().join(rows.select("city_slug").distinct(), "city_slug", "left_anti")
+    write_empty_extracts(spark, target, "city_slug", missing, LOCATION_HEADER)
     return result
 
 
