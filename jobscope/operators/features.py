@@ -25,26 +25,20 @@ def term_counts(words: Column) -> Column:
     """
 
     def runs(s: Column) -> Column:
-        n = F.size(s)
-        starts = F.filter(
-            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-            lambda i: F.when(i == 1, F.lit(True)).otherwise(F.try_element_at(s, i) != F.try_element_at(s, i - 1)),
-        )
+        first = F.transform(s, lambda word, i: F.when((i == 0) | (F.get(s, i - 1) != word), i))
 
         def pairs(st: Column) -> Column:
             return F.transform(
                 st,
                 lambda p, j: F.struct(
-                    F.try_element_at(s, p).alias("term"),
-                    (F.coalesce(F.try_element_at(st, j + 2), n + 1) - p).cast("bigint").alias("tf"),
+                    F.get(s, p).alias("term"), (F.coalesce(F.get(st, j + 1), F.size(s)) - p).cast("bigint").alias("tf")
                 ),
             )
 
-        counted = F.element_at(F.transform(F.array(starts), pairs), 1)
-        # An empty document yields one placeholder run; keep none of it.
-        return F.filter(counted, lambda _: n > 0)
+        return F.element_at(F.transform(F.array(F.filter(first, lambda i: i.isNotNull())), pairs), 1)
 
-    return F.element_at(F.transform(F.array(F.array_sort(words)), runs), 1)
+    some = F.coalesce(words, F.array().cast("array<string>"))
+    return F.element_at(F.transform(F.array(F.sort_array(some)), runs), 1)
 
 
 def document_terms(
