@@ -70,24 +70,26 @@ def prepare_corpus(
     Output columns: ``id, job, title, company, location, desc_clean``.
 
     Completeness and length depend only on the content columns, so all
-    copies of one posting are kept or dropped together; filtering before the
-    de-duplication therefore gives the same rows while shuffling fewer.  The
-    shuffle groups on the four short columns plus a SHA-256 digest of the
-    description and carries only the id and the (shorter) clean text.
+    copies of one posting are kept or dropped together, before or after the
+    de-duplication.  Short texts are dropped after it: they weigh little in
+    the shuffle, and a filter on the clean text before it would make Spark
+    clean every text twice.  The shuffle groups on the four short columns plus
+    a SHA-256 digest of the description and carries only the id and the
+    (shorter) clean text.
     """
     cleaned = drop_incomplete(postings).select(
         "id", "job_query", "title", "company", "location",
         F.unhex(F.sha2(F.col("description"), 256)).alias("_digest"),
         clean_text("description", stopwords).alias("desc_clean"),
     )
-    usable = drop_short_text(cleaned, min_chars)
     kept = F.min_by(F.struct("id", "desc_clean"), F.col("id")).alias("_kept")
-    return usable.groupBy("job_query", "title", "company", "location", "_digest").agg(kept).select(
+    distinct = cleaned.groupBy("job_query", "title", "company", "location", "_digest").agg(kept).select(
         F.col("_kept.id").alias("id"),
         F.col("job_query").alias("job"),
         "title", "company", "location",
         F.col("_kept.desc_clean").alias("desc_clean"),
     )
+    return drop_short_text(distinct, min_chars)
 
 
 def with_resume(corpus: DataFrame, resumes: DataFrame, stopwords: Iterable[str] | None = None) -> DataFrame:

@@ -62,3 +62,9 @@ def test_prepare_corpus_filters(spark):
     ]
     corpus = C.prepare_corpus(spark.createDataFrame(rows, SCHEMA))
     assert [r.id for r in corpus.collect()] == [1]
+
+
+def test_texts_are_cleaned_once(spark):
+    postings = spark.range(1).selectExpr("id", "'q' job_query", "'t' title", "'c' company", "'l' location", "string(id) description")
+    plan = C.prepare_corpus(postings)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Filter" in line and "regexp_replace" in line for line in plan.splitlines())
