@@ -11,7 +11,7 @@ from jobscope.operators import corpus as C
 from jobscope.operators import features as FT
 from jobscope.operators.crossposts import cross_posted
 from jobscope.plans.matching import default_resume_id, load_corpus
-from jobscope.session import cut_lineage, read_table, scratch_path
+from jobscope.session import cut_lineage, read_table, scratch_path, stored
 from jobscope.sources.files import read_corpus, save_corpus
 
 
@@ -101,7 +101,7 @@ def tokenize(spark: SparkSession, tables_dir: str, resume_id: str | None = None)
 
 def _tf(spark: SparkSession, tables_dir: str, resume_id: str | None) -> tuple[DataFrame, int]:
     # Counted and then read again: materialised once.
-    corpus = cut_lineage(load_corpus(spark, tables_dir))
+    corpus = stored(load_corpus(spark, tables_dir), "corpus")
     n = corpus.count()
     rid = resume_id if resume_id is not None else default_resume_id(spark, tables_dir)
     resumes = read_table(spark, tables_dir, "resume_texts").where(F.col("resume_id") == F.lit(rid))
