@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from jobscope.llm.shared import UnitIds, groups_of
 _MARK = "\x01"
 #: Words of printable ASCII characters and Latin letters, whose parts are looked up one by one.
 _PLAIN = re.compile("[!-~\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f]+")
-_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\u017f]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\u017f]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\u017f]+|[0-9 ]|[^a-z0-9 \xdf-\xf6\xf8-\u017f]+")
 #: The characters that stand for the bytes 127 to 160 and 173 in byte-level vocabularies.
 _BYTES = {b: 289 + i for i, b in enumerate([*range(127, 161), 173])}
 
@@ -62,17 +63,24 @@ def word_ids(path: str) -> UnitIds:
         text = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTES)
         return [token.id for token in tokenizer.model.tokenize(text)]
 
-    def by_parts(word: str) -> list[int]:
-        return [i for x in _PARTS.findall(word.lower()) for i in part(x)]
+    def by_parts(words: list[str]) -> Iterator[list[int]]:
+        ids: list[int] = []
+        for x in _PARTS.findall(" ".join([*words, ""]).lower()):
+            if x == " ":
+                yield ids
+                ids = []
+            else:
+                ids += part(x)
 
     probes = [*map(chr, [*range(33, 127), *range(0xC0, 0x180)]), "It's", "aB'REc'lld9", "12ab", "x--y...", "\xc0\u0130\u0178z"]
     apart = [w for w in probes if _PLAIN.fullmatch(w)]
-    splits = all(by_parts(w) == one(w) for w in apart)
+    splits = [*by_parts(apart)] == [one(w) for w in apart]
 
     def encode(words: list[str]) -> list[list[int]]:
         plain = [bool(splits and _PLAIN.fullmatch(w)) and "<|" not in w for w in words]
+        parted = by_parts([w for w, p in zip(words, plain, strict=True) if p])
         rest = iter(joined([w for w, p in zip(words, plain, strict=True) if not p]))
-        return [by_parts(w) if p else next(rest) for w, p in zip(words, plain, strict=True)]
+        return [next(parted if p else rest) for p in plain]
 
     def joined(words: list[str]) -> list[list[int]]:
         if len(mark) != 1:
@@ -160,15 +168,15 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer)
-        split = lambda text: text.replace("\n", " ").split(" ")
+        split = lambda texts: pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         packer = _Packer(limits, TaskContext.get().partitionId() << 33)
         for batch in groups_of(batches):
-            doc_ids, texts, prompts = (batch.column(i).to_pylist() for i in range(3))
-            words = [split(t) for t in texts]
-            ids, lengths = encode([w for x in words for w in x])
-            ends = np.cumsum(lengths)[np.cumsum([len(x) for x in words]) - 1]
-            for doc_id, text, prompt, a, b in zip(doc_ids, texts, prompts, np.r_[0, ends[:-1]], ends, strict=True):
-                quiet = int(encode(split(text[:prompt]))[1].sum()) if prompt > 0 else 0
+            texts, prompts = batch.column(1), batch.column(2)
+            words = split(texts)
+            ids, lengths = encode(words.flatten())
+            ends = np.cumsum(lengths)[np.cumsum(pc.list_value_length(words)) - 1]
+            for i, (doc_id, prompt, a, b) in enumerate(zip(batch.column(0).to_pylist(), prompts.to_pylist(), np.r_[0, ends[:-1]], ends, strict=True)):
+                quiet = int(encode(split(pa.array([texts[i].as_py()[:prompt]])).flatten())[1].sum()) if prompt > 0 else 0
                 packer.add(doc_id, np.append(ids[a:b], end_id).astype("<u4"), quiet)
                 while len(packer.docs) > waiting or len(packer.docs) and packer.need[:, 0].sum() > waiting * limits.tokens:
                     packer.fill()

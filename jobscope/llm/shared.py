@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -84,20 +85,23 @@ class UnitIds:
         self.index.default_factory = self.index.__len__
         self.start, self.length, self.ids = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
 
-    def __call__(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all units in a row, and how many each unit has."""
+    def __call__(self, units: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units in a row, and how many each unit has.  Of an Arrow array only distinct units are looked up."""
+        order = None
+        if isinstance(units, pa.Array):
+            coded = units.dictionary_encode()
+            units, order = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
         if len(self.index) > self.most:
             self.forget()
         known = len(self.index)
         at = np.fromiter(map(self.index.__getitem__, units), np.int64, len(units))
         if len(self.index) > known:
-            fresh = np.flatnonzero(at >= known)
-            _, first = np.unique(at[fresh], return_index=True)
-            new = self.encode([units[i] for i in fresh[first]])
+            new = self.encode([*islice(reversed(self.index), len(self.index) - known)][::-1])
             length = np.fromiter(map(len, new), np.int64, len(new))
             self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
             self.length = np.concatenate([self.length, length])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in new for i in x), np.int32, int(length.sum()))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.int32, int(length.sum()))])
+        at = at if order is None else at[order]
         length = self.length[at]
         before = np.cumsum(length) - length
         return self.ids[np.repeat(self.start[at] - before, length) + np.arange(int(length.sum()))], length

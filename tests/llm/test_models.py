@@ -6,9 +6,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from jobscope.llm.language import fit_language_model, identify_languages, marginals, train_language_model
-from jobscope.llm.packing import Limits, pack_documents
+from jobscope.llm.packing import Limits, pack_documents, word_ids
 from jobscope.llm.pieces import Normalizer, decode_pieces, encode_pieces
 from jobscope.llm.toxicity import fit_toxicity_model, score_toxicity, train_toxicity_model
 
@@ -33,6 +34,15 @@ def test_packing(docs, texts, no_docs, repeated_docs, tokenizers):
     assert pack_documents(no_docs, path).count() == 0 and pack_documents(repeated_docs, path).count() == 4
 
 
+def test_word_ids(tokenizers):
+    ids = word_ids(os.path.join(tokenizers, "word_bpe_49k.json"))
+    words, asked = ["It's", "", "Straße,", "12ab", "漢字", "It's", "x--y..."], []
+    encode, ids.encode = ids.encode, lambda units: asked.append(units) or encode(units)
+    (found, lengths), (again, _) = ids(pa.array(words)), ids(words)
+    assert found.tolist() == again.tolist() and lengths.sum() == len(found) and lengths[1] == 0
+    assert asked == [list(dict.fromkeys(words))]
+
+
 def test_pieces(docs, texts, no_docs, tokenizers):
     import sentencepiece
 
