@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,11 @@ def test_word_ids(tokenizers):
     (found, lengths), (again, _) = ids(pa.array(words)), ids(words)
     assert found.tolist() == again.tolist() and lengths.sum() == len(found) and lengths[1] == 0
     assert asked == [list(dict.fromkeys(words))]
+    # The words that a task has seen don't outlive it.
+    left = weakref.ref(ids)
+    del ids, encode
+    gc.collect()
+    assert left() is None
 
 
 def test_pieces(docs, texts, no_docs, tokenizers):
