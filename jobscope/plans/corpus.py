@@ -122,6 +122,8 @@ def fit_idf(spark: SparkSession, tables_dir: str, resume_id: str | None = None)
 
 def _weights(spark: SparkSession, tables_dir: str, resume_id: str | None) -> DataFrame:
     tf, n = _tf(spark, tables_dir, resume_id)
+    # Read for the document frequencies and again for the weights: counted once.
+    tf = stored(tf, "term-counts")
     return FT.tfidf(tf, FT.fit_idf(tf, n + 1), ("id", "is_resume"))
 
 

@@ -22,3 +22,8 @@ def test_city_filter_reaches_the_scan(spark, small):
 def test_cleaning_reads_two_columns(spark, small):
     plan = _plan(cleaning.clean_text(spark, small))
     assert "ReadSchema: struct<id:bigint,description:string>" in plan
+
+
+def test_weights_count_terms_once(spark, small):
+    plan = _plan(corpus.l2_normalize(spark, small))
+    assert "term-counts" in plan and "desc_clean" not in plan
