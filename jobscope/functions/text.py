@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # Characters that separate words: each becomes one space.  There are 21.
 SEPARATORS = '#+_/(){}!^?<>"*[]|@,;'
+_SEPARATOR = "[" + "".join("\\" + c for c in SEPARATORS if c != "_") + "_]"
 
 # Stop words dropped after cleaning.
 DEFAULT_STOPWORDS = ("the", "and", "of", "in", "it")
@@ -34,7 +35,7 @@ def fold_case(c: Column | str) -> Column:
 
 def space_separators(c: Column | str) -> Column:
     """Replace each of the 21 separator characters by one space."""
-    return F.translate(_col(c), SEPARATORS, " " * len(SEPARATORS))
+    return F.regexp_replace(_col(c), _SEPARATOR, " ")
 
 
 def strip_symbols(c: Column | str) -> Column:
@@ -85,7 +86,7 @@ def clean_text(c: Column | str, stopwords: Iterable[str] | None = None) -> Colum
     spaces.  NULL stays NULL.
     """
     letters = F.regexp_replace(space_separators(fold_case(c)), r"[^a-z ]", "")
-    spaced = F.trim(F.regexp_replace(letters, " +", " "))
+    spaced = F.trim(F.regexp_replace(letters, "  +", " "))
     stop = list(DEFAULT_STOPWORDS if stopwords is None else stopwords)
     return _drop_words(spaced, stop)
 

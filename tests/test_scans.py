@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from jobscope.functions.text import SEPARATORS, space_separators
 from jobscope.plans import cleaning, corpus, salary
 
 
@@ -27,3 +28,8 @@ def test_cleaning_reads_two_columns(spark, small):
 def test_weights_count_terms_once(spark, small):
     plan = _plan(corpus.l2_normalize(spark, small))
     assert "term-counts" in plan and "desc_clean" not in plan
+
+
+def test_separators_become_spaces_without_a_lookup_per_character(spark):
+    row = spark.createDataFrame([(f"a{SEPARATORS}b-c\\d",)], "t string").select(space_separators("t").alias("t"))
+    assert "translate" not in _plan(row) and row.first().t == f"a{' ' * 21}b-c\\d"
