@@ -71,23 +71,21 @@ def prepare_corpus(
 
     Completeness and length depend only on the content columns, so all
     copies of one posting are kept or dropped together, before or after the
-    de-duplication.  Short texts are dropped after it: they weigh little in
-    the shuffle, and a filter on the clean text before it would make Spark
-    clean every text twice.  The shuffle groups on the four short columns plus
-    a SHA-256 digest of the description and carries only the id and the
-    (shorter) clean text.
+    de-duplication.  Cleaning is the dearest step, so it comes after it and
+    sees every posting once.  The shuffle groups on the four short columns
+    plus a SHA-256 digest of the description.
     """
-    cleaned = drop_incomplete(postings).select(
-        "id", "job_query", "title", "company", "location",
+    complete = drop_incomplete(postings).select(
+        "id", "job_query", "title", "company", "location", "description",
         F.unhex(F.sha2(F.col("description"), 256)).alias("_digest"),
-        clean_text("description", stopwords).alias("desc_clean"),
     )
-    kept = F.min_by(F.struct("id", "desc_clean"), F.col("id")).alias("_kept")
-    distinct = cleaned.groupBy("job_query", "title", "company", "location", "_digest").agg(kept).select(
+    kept = F.min_by(F.struct("id", "description"), F.col("id")).alias("_kept")
+    # Exploding a list of one keeps Spark from cleaning again for the filter on the length.
+    distinct = complete.groupBy("job_query", "title", "company", "location", "_digest").agg(kept).select(
         F.col("_kept.id").alias("id"),
         F.col("job_query").alias("job"),
         "title", "company", "location",
-        F.col("_kept.desc_clean").alias("desc_clean"),
+        F.explode(F.array(clean_text("_kept.description", stopwords))).alias("desc_clean"),
     )
     return drop_short_text(distinct, min_chars)
 

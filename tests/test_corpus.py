@@ -68,3 +68,10 @@ def test_texts_are_cleaned_once(spark):
     postings = spark.range(1).selectExpr("id", "'q' job_query", "'t' title", "'c' company", "'l' location", "string(id) description")
     plan = C.prepare_corpus(postings)._jdf.queryExecution().optimizedPlan().toString()
     assert not any("Filter" in line and "regexp_replace" in line for line in plan.splitlines())
+
+
+def test_only_distinct_postings_are_cleaned_and_once(spark):
+    plan = C.prepare_corpus(_postings(spark))._jdf.queryExecution().optimizedPlan().toString()
+    before, _, after = plan.partition("Aggregate [")
+    # A plan is printed from its last step to its first.
+    assert (before.count("lower("), after.count("lower(")) == (1, 0)
