@@ -183,3 +183,13 @@ def test_only_the_best_pairs_leave_a_block(spark, tmp_path, monkeypatch, num_fea
     best = best_scores(index, resumes, 3)
     assert best.count() == 15
     assert sorted(top_k(best, 3).collect()) == sorted(top_k(positive_scores(index, resumes), 3).collect())
+
+
+def test_one_resume_is_scored_without_stored_norms(spark, tmp_path, monkeypatch):
+    """Common and rare terms both count towards a norm, and postings without terms keep their row."""
+    monkeypatch.setattr("jobscope.operators.matching.COMMON_SHARE", 0.3)
+    corpus = _corpus(spark, POSTINGS + [(5, "")])
+    resume = spark.createDataFrame([("r1", "spark python python rust")], "resume_id string, desc_clean string")
+    index = save_posting_index(corpus, str(tmp_path / "index"), norms=False)
+    assert index.postings.columns == ["id", "terms"]
+    assert sorted(score_one(index, resume).collect()) == sorted(score_one(build_posting_index(corpus), resume).collect())
