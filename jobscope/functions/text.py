@@ -9,6 +9,7 @@ needs no Python worker.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,13 +83,13 @@ def clean_text(c: Column | str, stopwords: Iterable[str] | None = None) -> Colum
 
     After the separators are spaced, deleting symbols and deleting digits
     together leave exactly the characters a-z and space, so they fuse into
-    one regular expression.  The result holds words of a-z joined by single
-    spaces.  NULL stays NULL.
+    one regular expression.  It lists the letters, as Java looks up listed
+    characters faster than ranges.  The result holds words of a-z joined by
+    single spaces.  NULL stays NULL.
     """
-    letters = F.regexp_replace(space_separators(fold_case(c)), r"[^a-z ]", "")
-    spaced = F.trim(F.regexp_replace(letters, "  +", " "))
-    stop = list(DEFAULT_STOPWORDS if stopwords is None else stopwords)
-    return _drop_words(spaced, stop)
+    letters = F.regexp_replace(space_separators(fold_case(c)), f"[^{ascii_lowercase} ]", "")
+    dropped = ["", *(DEFAULT_STOPWORDS if stopwords is None else stopwords)]
+    return F.array_join(F.filter(F.split(letters, " "), lambda word: ~word.isin(dropped)), " ")
 
 
 def tokens(c: Column | str) -> Column:

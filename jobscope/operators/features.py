@@ -25,17 +25,17 @@ def term_counts(words: Column) -> Column:
     """
 
     def runs(s: Column) -> Column:
-        first = F.transform(s, lambda word, i: F.when((i == 0) | (F.get(s, i - 1) != word), i))
+        # Outside the array F.get gives NULL, so its end counts as a start too.
+        starts = F.filter(F.sequence(F.lit(0), F.size(s)), lambda i: ~F.get(s, i).eqNullSafe(F.get(s, i - 1)))
 
         def pairs(st: Column) -> Column:
-            return F.transform(
+            counted = F.transform(
                 st,
-                lambda p, j: F.struct(
-                    F.get(s, p).alias("term"), (F.coalesce(F.get(st, j + 1), F.size(s)) - p).cast("bigint").alias("tf")
-                ),
+                lambda p, j: F.struct(F.get(s, p).alias("term"), (F.get(st, j + 1) - p).cast("bigint").alias("tf")),
             )
+            return F.slice(counted, F.lit(1), F.greatest(F.size(st) - 1, F.lit(0)))
 
-        return F.element_at(F.transform(F.array(F.filter(first, lambda i: i.isNotNull())), pairs), 1)
+        return F.element_at(F.transform(F.array(starts), pairs), 1)
 
     some = F.coalesce(words, F.array().cast("array<string>"))
     return F.element_at(F.transform(F.array(F.sort_array(some)), runs), 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from jobscope.functions import text as T
 
@@ -59,3 +60,8 @@ def test_clean_is_idempotent_and_plain(spark, texts):
         assert r.c == r.cc
         assert all(ch == " " or "a" <= ch <= "z" for ch in r.c)
         assert "  " not in r.c and not r.c.startswith(" ") and not r.c.endswith(" ")
+
+
+def test_cleaning_reads_a_text_with_two_regular_expressions(spark):
+    plan = spark.range(1).select(T.clean_text(F.col("id").cast("string")).alias("clean"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace(") == 2
