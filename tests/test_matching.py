@@ -193,3 +193,16 @@ def test_one_resume_is_scored_without_stored_norms(spark, tmp_path, monkeypatch)
     index = save_posting_index(corpus, str(tmp_path / "index"), norms=False)
     assert index.postings.columns == ["id", "terms"]
     assert sorted(score_one(index, resume).collect()) == sorted(score_one(build_posting_index(corpus), resume).collect())
+
+
+def test_many_resumes_are_matched_without_stored_norms(spark, tmp_path):
+    """The term arrays stay where they were written; the postings' other columns lie beside them, their texts don't."""
+    resumes = spark.createDataFrame([("r1", "spark python python rust"), ("r2", "sql sql circuit")], "resume_id string, desc_clean string")
+    corpus = _corpus(spark, POSTINGS + [(5, "")]).withColumn("company", F.concat(F.lit("c"), "id"))
+    index = save_posting_index(corpus, str(tmp_path / "index"), norms=False)
+    assert index.postings.columns == ["id", "company", "terms"]
+    best = top_k(best_scores(index, resumes, 3), 3)
+    assert sorted(best.collect()) == sorted(top_k(positive_scores(build_posting_index(corpus), resumes), 3).collect()) != []
+    parts = explain_scores(index, best.select("resume_id", "rank", "id"), resumes)
+    sums = {(r.resume_id, r.id): r.total for r in parts.groupBy("resume_id", "id").agg(F.sum("contribution").alias("total")).collect()}
+    assert sums == {(r.resume_id, r.id): pytest.approx(r.similarity, abs=1e-6) for r in best.collect()}
