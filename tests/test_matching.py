@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import features as FT
 from jobscope.operators.matching import (
+    _weighted,
     best_scores,
     build_posting_index,
     explain_scores,
@@ -206,3 +207,15 @@ def test_many_resumes_are_matched_without_stored_norms(spark, tmp_path):
     parts = explain_scores(index, best.select("resume_id", "rank", "id"), resumes)
     sums = {(r.resume_id, r.id): r.total for r in parts.groupBy("resume_id", "id").agg(F.sum("contribution").alias("total")).collect()}
     assert sums == {(r.resume_id, r.id): pytest.approx(r.similarity, abs=1e-6) for r in best.collect()}
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_few_terms_take_one_pass_over_the_postings(spark, tmp_path, monkeypatch, few):
+    """Many terms take two passes, one of them for the rarer terms; the scores are the same."""
+    monkeypatch.setattr("jobscope.operators.matching.BROADCAST_TERMS", few)
+    monkeypatch.setattr("jobscope.operators.matching.COMMON_SHARE", 0.3)
+    resume = spark.createDataFrame([("r1", "spark python python rust")], "resume_id string, desc_clean string")
+    index = save_posting_index(_corpus(spark), str(tmp_path / "index"), norms=False)
+    assert {r.id: r.similarity for r in score_one(index, resume).collect()} == EXPECTED
+    plan = _weighted(index.postings, index.df, index.n_postings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == (1 if few else 2)
